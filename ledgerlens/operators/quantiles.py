@@ -82,8 +82,13 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
         rows = [(f, i, float(states[(f, i)]["a"]), float(states[(f, i)]["b"])) for f, i in keys]
         return F.broadcast(spark.createDataFrame(rows, "feature string, qi int, a double, b double"))
 
+    # A column small enough to rank whole needs no bracket: take its full range.
+    for st in states.values():
+        if st["n"] <= max_bracket_rows:
+            st["a"], st["b"], st["below"], st["inside"] = st["vmin"], st["vmax"], 0, st["n"]
+
     # Verify brackets with exact counts; widen a side to the column's extreme when it misses.
-    pending = list(states)
+    pending = [k for k, st in states.items() if st["below"] is None]
     for _ in range(3):
         if not pending:
             break

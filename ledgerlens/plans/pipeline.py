@@ -27,13 +27,27 @@ class FeaturePipeline:
 
     def __init__(self, tx: DataFrame, alerts: DataFrame | None = None,
                  predict: DataFrame | None = None, params: Params = DEFAULT,
-                 state: L.LedgerState | None = None, legs: DataFrame | None = None):
+                 state: L.LedgerState | None = None, legs: DataFrame | None = None,
+                 workdir: str | None = None):
         self.tx = tx
         self.alerts = alerts
         self.predict = predict
         self.params = params
         self._state = state
         self._legs = legs
+        self.workdir = workdir
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a stage output as Parquet under the work folder and read it back.
+
+        Later plans then start from a Parquet scan instead of the whole lineage,
+        and a lost executor repeats only the stage it was running.
+        """
+        if self.workdir is None:
+            return df
+        path = f"{self.workdir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # Ingest -------------------------------------------------------------
     @cached_property
@@ -46,7 +60,9 @@ class FeaturePipeline:
 
     @cached_property
     def legs(self) -> DataFrame:
-        return self._legs if self._legs is not None else L.ledger_legs(self.clean)
+        if self._legs is not None:
+            return self._legs
+        return self.stage("legs", L.ledger_legs(self.clean))
 
     @cached_property
     def alerts_clean(self) -> DataFrame:
@@ -63,7 +79,7 @@ class FeaturePipeline:
     # Keys ---------------------------------------------------------------
     @cached_property
     def last_days(self) -> DataFrame:
-        return K.last_activity_day(self.legs)
+        return self.stage("last_days", K.last_activity_day(self.legs))
 
     @cached_property
     def ledger_last(self) -> int | None:
@@ -75,7 +91,7 @@ class FeaturePipeline:
 
     @cached_property
     def positives(self) -> DataFrame:
-        return K.positive_keys(self.alerts_clean)
+        return self.stage("positives", K.positive_keys(self.alerts_clean))
 
     @cached_property
     def n_positives(self) -> int:
@@ -95,11 +111,12 @@ class FeaturePipeline:
 
     @cached_property
     def training_keys(self) -> DataFrame:
-        return K.training_keys(self.positives, self.negatives)
+        return self.stage("training_keys", K.training_keys(self.positives, self.negatives))
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return K.prediction_anchors(self.predict_clean, self.last_days, self.ledger_last)
+        return self.stage("anchors", K.prediction_anchors(self.predict_clean, self.last_days,
+                                                          self.ledger_last))
 
     # Windows ------------------------------------------------------------
     @cached_property

@@ -47,7 +47,8 @@ def _scores(spark, base):
 
 def _pipe(spark, base, alerts=True, predict=True, params: Params = DEFAULT) -> FeaturePipeline:
     return FeaturePipeline(_tx(spark, base), _alerts(spark, base) if alerts else None,
-                           _predict(spark, base) if predict else None, params)
+                           _predict(spark, base) if predict else None, params,
+                           workdir=run_folder(spark, "stages"))
 
 
 def _paths(base):

@@ -39,13 +39,25 @@ def _schema(columns: dict[str, str]) -> StructType:
     return StructType.fromDDL(", ".join(f"{k} {v}" for k, v in columns.items()))
 
 
+def stream_path(path: str) -> str:
+    """A glob matching exactly ``path``, whether it is one file or a folder of files.
+
+    A file stream source needs a folder or a glob; wrapping the last character
+    in brackets turns a plain path into a glob without widening it.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_stream(spark: SparkSession, path: str, columns: dict[str, str],
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving under ``path`` as a stream with the declared schema."""
+    """Parquet files arriving at ``path`` as a stream with the declared schema."""
     reader = spark.readStream.schema(_schema(columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def stream_legs(rows: DataFrame) -> DataFrame:
