@@ -52,7 +52,10 @@ def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
     within = Window.partitionBy(*slice_keys).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    out = sorted_df.join(F.broadcast(offsets) if not group_cols else offsets, slice_keys)
+    # Group keys may be null; match them null-safely so no row is lost.
+    right = F.broadcast(offsets) if not group_cols else offsets
+    cond = [sorted_df[k].eqNullSafe(right[k]) for k in slice_keys]
+    out = sorted_df.join(right, cond).drop(*[right[k] for k in slice_keys])
     for n in values:
         out = out.withColumn(
             f"{n}_before",

@@ -44,9 +44,9 @@ def roc_auc(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
 
 def auc_by_fold(df: DataFrame, score: str = "prob", label: str = "label",
                 fold: str = "fold") -> DataFrame:
-    """AUC per fold (as text) and for 'all' rows pooled."""
+    """AUC per fold (as text) and for 'all' rows pooled; a row without a fold counts only in 'all'."""
     rows = df.select(score, label, F.explode(F.array(F.col(fold).cast("string"), F.lit("all"))).alias("fold"))
-    return roc_auc(rows, score, label, "fold")
+    return roc_auc(rows.where(F.col("fold").isNotNull()), score, label, "fold")
 
 
 def platt_fit(df: DataFrame, score: str = "prob", label: str = "label") -> tuple[float, float, int]:

@@ -7,4 +7,4 @@ pairs AS (
   FROM t p JOIN t n ON p.g = n.g AND p.label = 1 AND n.label = 0 GROUP BY p.g
 )
 SELECT t.g AS fold, count(*) AS n_rows, count_if(t.label = 1) AS n_pos, max(pairs.s / pairs.np) AS auc
-FROM t LEFT JOIN pairs USING (g) GROUP BY t.g
+FROM t LEFT JOIN pairs USING (g) WHERE t.g IS NOT NULL GROUP BY t.g
