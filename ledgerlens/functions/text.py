@@ -16,6 +16,11 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as one string, for trimming without a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Accepted date texts: ISO dates, eight digits, and year/month/day with
 # one- or two-digit month and day.
@@ -30,7 +35,7 @@ PEAKS = ((540, 720), (840, 1020))
 
 def strip_white_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; keep case and inner text."""
-    return F.regexp_replace(c.cast("string"), _EDGE_SPACE, "")
+    return F.btrim(c.cast("string"), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_id(c: Column) -> Column:

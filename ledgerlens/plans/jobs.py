@@ -38,7 +38,7 @@ def normalize_ledger(spark: SparkSession, tx_path: str, alert_path: str | None,
     """Clean the three inputs, write legs, alerts, predict list and the ledger state."""
     tx = S.read_transactions(spark, tx_path, fmt)
     state = L.fit_ledger(tx, params)
-    clean = L.clean_transactions(tx, state)
+    clean = L.clean_transactions(S.spread(tx), state)
     sinks.write_table(L.ledger_legs(clean), _p(out_dir, "legs"))
     sinks.write_json_document(spark, state.to_dict(), _p(out_dir, "ledger_state"))
     out = {"state": state, "legs": spark.read.parquet(_p(out_dir, "legs"))}
@@ -58,7 +58,8 @@ def _pipeline_from_ingest(spark, tx_path, alert_path, predict_path, out_dir, fmt
     tx = S.read_transactions(spark, tx_path, fmt)
     alerts = S.read_alerts(spark, alert_path, fmt) if alert_path else None
     pred = S.read_predict_list(spark, predict_path, fmt) if predict_path else None
-    p = FeaturePipeline(tx, alerts, pred, params, state=ing["state"], legs=ing["legs"])
+    p = FeaturePipeline(tx, alerts, pred, params, state=ing["state"], legs=ing["legs"],
+                        workdir=_p(out_dir, "stages"))
     if "alerts" in ing:
         p.__dict__["alerts_clean"] = ing["alerts"]
     if "predict" in ing:

@@ -20,6 +20,7 @@ from ledgerlens.operators import features as FT
 from ledgerlens.operators import keys as K
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import windows as W
+from ledgerlens.sources.tables import spread
 
 
 class FeaturePipeline:
@@ -56,7 +57,7 @@ class FeaturePipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return L.clean_transactions(self.tx, self.state)
+        return L.clean_transactions(spread(self.tx), self.state)
 
     @cached_property
     def legs(self) -> DataFrame:

@@ -87,6 +87,17 @@ def read_table(spark: SparkSession, path: str, columns: dict[str, str], fmt: str
     return _typed(raw, columns, fmt)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small export in one file with one row group would otherwise parse in a
+    single task. A large ledger already scans in many partitions and is left
+    alone, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw ledger; repeated rows stay, since each is a real transfer."""
     raw = _read_raw(spark, path, fmt)
