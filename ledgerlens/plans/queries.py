@@ -221,14 +221,21 @@ def window_width(spark: SparkSession, base: str) -> DataFrame:
     return _pipe(spark, base).widths_table((W.TRAIN, W.PREDICT))
 
 
+def _window_counts(p: FeaturePipeline, key_sets: tuple[str, ...]) -> DataFrame:
+    """Every key of the sets with the number of legs in its window (0 when empty)."""
+    counts = (p.window_legs(key_sets).groupBy("key_set", "acct")
+              .agg(F.count("*").alias("n_legs")))
+    return (p.tagged(key_sets).join(counts, ["key_set", "acct"], "left")
+            .withColumn("n_legs", F.coalesce("n_legs", F.lit(0))))
+
+
 def empty_window_keys(spark: SparkSession, base: str) -> DataFrame:
     """Per key set and label: keys, keys with an empty window, and window legs."""
-    p = _pipe(spark, base)
-    feats = p.features((W.TRAIN, W.PREDICT))
-    return feats.groupBy("key_set", "label").agg(
+    keys = _window_counts(_pipe(spark, base), (W.TRAIN, W.PREDICT))
+    return keys.groupBy("key_set", "label").agg(
         F.count("*").alias("n_keys"),
-        F.count_if(F.col("tx_cnt") == 0).alias("n_empty"),
-        F.sum("tx_cnt").cast("long").alias("n_window_legs"))
+        F.count_if(F.col("n_legs") == 0).alias("n_empty"),
+        F.sum("n_legs").cast("long").alias("n_window_legs"))
 
 
 def _train_block(spark, base, cols):
@@ -289,10 +296,10 @@ def anchor_gap_by_label(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, base: str) -> DataFrame:
-    p = _pipe(spark, base, True, False)
-    feats = p.features((W.TRAIN,))
-    return feats.groupBy(F.col("label").cast("int").alias("label")).agg(
-        F.count("*").alias("n_keys"), F.count_if(F.col("tx_cnt") == 0).alias("n_empty"))
+    """Training keys per label and how many of them have an empty window."""
+    keys = _window_counts(_pipe(spark, base, True, False), (W.TRAIN,))
+    return keys.groupBy(F.col("label").cast("int").alias("label")).agg(
+        F.count("*").alias("n_keys"), F.count_if(F.col("n_legs") == 0).alias("n_empty"))
 
 
 # Scaling and the feature job ---------------------------------------------------
