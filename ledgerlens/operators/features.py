@@ -126,13 +126,17 @@ def distribution_block(wlegs: DataFrame, totals: DataFrame, eps: float) -> DataF
 
 
 def window_features(wlegs: DataFrame, keys: DataFrame, channels: list[str],
-                    params: Params = DEFAULT) -> DataFrame:
+                    params: Params = DEFAULT, stage=None) -> DataFrame:
     """Every feature for every key of ``keys`` (key_set, acct, ...), zeros for empty windows.
 
     Counts come out as bigint and the rest as double; ``as_doubles`` casts all.
+    ``stage(name, df)``, when given, materialises the per-key algebraic block so
+    the distribution block reads its totals instead of joining the legs again.
     """
     eps = params.entropy_eps
     alg = algebraic_block(wlegs, channels)
+    if stage is not None:
+        alg = stage("window_algebraic", alg)
     dist = distribution_block(wlegs, alg, eps)
     cc, cp = channel_columns(channels)
     yc, yp = currency_columns()

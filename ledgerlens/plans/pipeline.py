@@ -166,7 +166,8 @@ class FeaturePipeline:
     def features(self, key_sets: tuple[str, ...]) -> DataFrame:
         """Raw features of every key of the sets, one row per (key_set, acct)."""
         keys = self.tagged(key_sets)
-        return FT.window_features(self.window_legs(key_sets), keys, self.state.channels, self.params)
+        return FT.window_features(self.window_legs(key_sets), keys, self.state.channels, self.params,
+                                  stage=lambda name, df: self.stage(f"{name}_{'_'.join(key_sets)}", df))
 
     @property
     def feature_cols(self) -> list[str]:
