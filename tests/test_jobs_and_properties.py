@@ -75,7 +75,11 @@ def test_legs_on_or_after_the_anchor_do_not_change_features(spark, data_dir):
     q.__dict__["training_keys"] = p.training_keys
     q.__dict__["n_positives"] = p.n_positives
     second = q.raw_training_features().toPandas().sort_values("acct").reset_index(drop=True)
-    assert first.equals(second)
+    assert first[["acct", "label", "is_unlabeled"]].equals(second[["acct", "label", "is_unlabeled"]])
+    cols = p.feature_cols
+    diff = np.abs(first[cols].to_numpy() - second[cols].to_numpy())
+    # Floating sums may be added in another order after repartitioning; nothing else may change.
+    assert diff.max() <= 1e-9 * max(1.0, np.abs(first[cols].to_numpy()).max()), diff.max()
 
 
 def test_build_features_writes_tables_and_manifest(spark, data_dir, scratch):
