@@ -145,6 +145,11 @@ def busiest_accounts(spark: SparkSession, base: str) -> DataFrame:
     return Q.busiest_accounts(_pipe(spark, base, False, False).legs, 100)
 
 
+def ledger_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Per ledger day: legs, distinct accounts and clipped money paid out, to spot gaps and bursts."""
+    return Q.daily_volume(_pipe(spark, base, False, False).legs)
+
+
 def channel_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """The channel and currency vocabularies with leg counts."""
     p = _pipe(spark, base, False, False)
