@@ -53,18 +53,33 @@ def bin_entropy_from_counts(counts: DataFrame, key: str, count_col: str) -> Data
 
 
 def activity_table(legs: DataFrame) -> DataFrame:
-    """All-history activity per account: legs, counterparties, amount spread, bin entropy."""
+    """All-history activity per account: legs, counterparties, amount spread, bin entropy.
+
+    Distinct counterparties and bin counts come from (account, dimension, value)
+    counts shuffled on all three keys, so a hub account's counterparties spread
+    over many tasks before the per-account sums, which combine map-side.
+    """
     main = legs.groupBy("acct").agg(
         F.count("*").alias("tx_cnt"),
-        F.count_distinct("counterparty").alias("uniq_ctp"),
         F.coalesce(F.stddev_pop(F.abs("txn_amt")), F.lit(0.0)).alias("amt_abs_std"),
     )
-    bins = (legs.where(F.col("min5_bin").isNotNull())
-            .groupBy("acct", "min5_bin").agg(F.count("*").alias("c")))
-    ent = bin_entropy_from_counts(bins, "acct", "c")
-    return (main.join(ent, "acct", "left")
-            .select("acct", "tx_cnt", "uniq_ctp", "amt_abs_std",
-                    F.coalesce("bin5_entropy", F.lit(0.0)).alias("bin5_entropy")))
+    dims = F.array(
+        F.struct(F.lit("ctp").alias("dim"), F.col("counterparty").alias("value")),
+        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").alias("value")),
+    )
+    pairs = (legs.select("acct", F.inline(dims)).where(F.col("value").isNotNull())
+             .groupBy("acct", "dim", "value").agg(F.count("*").alias("c")))
+    is_bin = F.col("dim") == "bin"
+    prof = pairs.groupBy("acct").agg(
+        F.count_if(F.col("dim") == "ctp").alias("uniq_ctp"),
+        F.sum(F.when(is_bin, F.col("c"))).alias("_n"),
+        F.sum(F.when(is_bin, F.col("c") * F.log(F.col("c")))).alias("_s"),
+    )
+    ent = F.greatest(F.lit(0.0), F.log(F.col("_n")) - F.col("_s") / F.col("_n"))
+    return (main.join(prof, "acct", "left")
+            .select("acct", "tx_cnt", F.coalesce("uniq_ctp", F.lit(0)).cast("long").alias("uniq_ctp"),
+                    "amt_abs_std",
+                    F.when(F.col("_n") > 0, ent).otherwise(F.lit(0.0)).alias("bin5_entropy")))
 
 
 def positive_keys(alerts_clean: DataFrame) -> DataFrame:
