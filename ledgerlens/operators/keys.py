@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT, Params
 from ledgerlens.operators.ranking import row_number
 
-# Hard negatives wanted at or below this count are taken with a top-k plan.
-TOP_K_LIMIT = 200_000
+# Hard negatives wanted at or below this count are taken with a top-k plan, whose final merge
+# holds up to this many rows per input partition in one task; larger cuts use the distributed ranking.
+TOP_K_LIMIT = 10_000
 
 HARD_NEGATIVE_ORDER = ["tx_cnt", "uniq_ctp", "bin5_entropy", "amt_abs_std"]
 
@@ -106,7 +107,7 @@ def negatives_needed(n_positive: int, ratio: float = DEFAULT.neg_pos_ratio) -> i
     return int(max(1, ratio * n_positive))
 
 
-def hard_negatives(pool: DataFrame, need: int) -> DataFrame:
+def hard_negatives(pool: DataFrame, need: int, top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
     """The ``need`` most active pool accounts, ranked 1..need.
 
     Order: legs, counterparties, rounded bin entropy, rounded amount spread, all
@@ -116,7 +117,7 @@ def hard_negatives(pool: DataFrame, need: int) -> DataFrame:
     order = [F.col("tx_cnt").desc(), F.col("uniq_ctp").desc(),
              F.bround("bin5_entropy", 9).desc(), F.bround("amt_abs_std", 9).desc(),
              F.col("acct").asc()]
-    if need <= TOP_K_LIMIT:
+    if need <= top_k_limit:
         top = pool.orderBy(*order).limit(need)
         ranked = top.withColumn("neg_rank", F.row_number().over(Window.orderBy(*order)))
     else:
