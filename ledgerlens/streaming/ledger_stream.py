@@ -114,6 +114,15 @@ def read_keyed_table(spark: SparkSession, table: str, keys: list[str]) -> DataFr
             .drop("_v", "batch_id"))
 
 
+def compact_keyed_table(spark: SparkSession, table: str, keys: list[str], out_path: str) -> DataFrame:
+    """Write every key's latest version of a change log as one snapshot table at ``out_path``.
+
+    Readers of the snapshot need no merge; the change log itself is left as it is.
+    """
+    read_keyed_table(spark, table, keys).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def last_activity_aggregate(legs: DataFrame) -> DataFrame:
     """Per account: latest leg date and leg count."""
     return legs.groupBy("acct").agg(F.max("txn_date").alias("last_txn_date"),

@@ -44,6 +44,8 @@ def test_legs_and_last_activity_survive_restart(spark, data_dir, scratch):
     expected = batch.groupBy("acct").agg(F.max("txn_date").alias("last_txn_date"),
                                          F.count("*").alias("n_legs"))
     assert _sorted(last, ["acct"]).equals(_sorted(expected.select(*last.columns), ["acct"]))
+    snapshot = ST.compact_keyed_table(spark, f"{out}/last_activity", ["acct"], f"{scratch}/snapshot")
+    assert _sorted(snapshot, ["acct"]).equals(_sorted(last, ["acct"]))
 
 
 def test_alert_upsert_keeps_earliest_date(spark, data_dir, scratch):
