@@ -20,13 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.sampling import hashed_sample
 from ledgerlens.llm.word_hashes import word_blocks
 from ledgerlens.session import materialize
 
 BUCKETS, SIZE, NONZERO, REACH = 1 << 13, 32, 2, 2
 SEED = 7
 HIDDEN = 32
-# Most labelled rows that the network is fitted on; all are equally likely to be among them.
+# About the most labelled rows that the network is fitted on; all are equally likely to be among them.
 MAX_TEACHING_ROWS = 20_000
 TEXTS_AT_ONCE = 64
 
@@ -143,7 +144,7 @@ def score_quality(documents: DataFrame, teaching: DataFrame, id_col: str = "doc_
                   label_col: str = "quality") -> DataFrame:
     """(id, score) per document: the probability of label 1, from the text alone.
 
-    ``teaching`` has the ids and labels that may be learned from; at most MAX_TEACHING_ROWS of them,
+    ``teaching`` has the ids and labels that may be learned from; about MAX_TEACHING_ROWS of them at most,
     chosen by hash, are used. Null and empty texts have no words and are scored as such. Repeated rows
     are scored each. Without labels of both kinds every document gets the same score.
     """
@@ -158,7 +159,7 @@ def score_quality(documents: DataFrame, teaching: DataFrame, id_col: str = "doc_
     id_type = documents.schema[id_col].dataType.simpleString()
     features = materialize(texts.mapInPandas(pool, f"id {id_type}, features array<float>"))
     labels = teaching.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("label IN (0, 1)")
-    rows = (features.join(labels, "id").orderBy(F.xxhash64("id"), "id", "label").limit(MAX_TEACHING_ROWS).toPandas())
+    rows = features.join(hashed_sample(labels, "id", MAX_TEACHING_ROWS), "id").toPandas().sort_values(["id", "label"])
     inputs = np.stack(rows["features"]) if len(rows) else np.zeros((0, 2 * SIZE + 1))
     network = context.broadcast(Network(inputs, rows["label"].to_numpy(float)))
 

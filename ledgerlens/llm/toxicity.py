@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.sampling import hashed_sample
 from ledgerlens.llm.word_hashes import Block, word_blocks
 
 WINDOW, STRIDE = 64, 48
@@ -30,7 +31,7 @@ WINDOWS_AT_ONCE = 1024
 SEED = 11
 # Bytes repeated where a text is cut into blocks, so that windows also span the cut.
 OVERLAP = 1024
-# Most labelled texts of each kind that the network is fitted on, and their greatest length in bytes.
+# About the most labelled texts of each kind that the network is fitted on, and their greatest length in bytes.
 MAX_TEACHING_TEXTS, MAX_TEACHING_BYTES = 2_000, 4_096
 # Epochs without an improvement on the held-out fifth after which training ends.
 PATIENCE, MAX_EPOCHS = 3, 20
@@ -225,16 +226,16 @@ def score_toxicity(documents: DataFrame, teaching: DataFrame, id_col: str = "doc
                    label_col: str = "toxic") -> DataFrame:
     """(id, score) per document: the probability that the text is toxic, from the text alone.
 
-    ``teaching`` has the ids and labels that may be learned from. The network is fitted on at most
-    MAX_TEACHING_TEXTS texts of each label of up to MAX_TEACHING_BYTES, chosen by hash; every text is
+    ``teaching`` has the ids and labels that may be learned from. The network is fitted on
+    about MAX_TEACHING_TEXTS texts of each label at most, of up to MAX_TEACHING_BYTES, chosen by hash; every text is
     scored whole. A null or empty text, or one without words, scores 0. Repeated rows are scored each.
     Without labelled texts of both kinds, every document gets the share of toxic ones.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labels = teaching.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     short = texts.filter(F.octet_length("text").between(1, MAX_TEACHING_BYTES))
-    samples = [short.join(labels.filter(F.col("label") == k), "id").orderBy(F.xxhash64("id"), "id", "text")
-               .limit(MAX_TEACHING_TEXTS).toPandas() for k in (0, 1)]
+    samples = [short.join(hashed_sample(labels.filter(F.col("label") == k), "id", MAX_TEACHING_TEXTS), "id")
+               .toPandas().sort_values(["id", "text"]) for k in (0, 1)]
     sizes = [len(s) for s in samples]
     network = None
     if all(sizes):
