@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, tokenizers don't; texts that hold them are encoded in one go.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
+PLAIN = re.compile(r" [^\W\d_]+")
 MARKS = ".,;:!?|"
 # Pieces kept before the memory is started anew, about 120 MB.
 MAX_KEPT = 600_000
@@ -48,13 +50,24 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Letters after one space are a single word to the split rule, so many go through it in one text."""
+        plain, t = [w for w in words if PLAIN.fullmatch(w)], self.tokenizer
+        text = "".join(plain)
+        parts = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(text) if t.normalizer else text)
+        if len(parts) == len(plain):
+            merge = t.model.tokenize
+            self.kept.update({w: array("I", [token.id for token in merge(part)]).tobytes()
+                              for w, (part, _) in zip(plain, parts)})
+        words = [w for w in words if w not in self.kept]
+        self.kept.update(zip(words, self._ids(words)))
+
     def _learn(self, pieces: set[str]) -> None:
         split = {}
         for piece in pieces:
             stem = piece.rstrip(MARKS)
             split[piece] = (stem, piece[len(stem):]) if stem and stem[-1].isalnum() else (piece, "")
-        words = [w for w in {part for parts in split.values() for part in parts if part} if w not in self.kept]
-        self.kept.update(zip(words, self._ids(words)))
+        self._learn_words([w for w in {part for parts in split.values() for part in parts if part} if w not in self.kept])
         self.kept.update({p: self.kept[stem] + (self.kept[marks] if marks else b"") for p, (stem, marks) in split.items()})
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
