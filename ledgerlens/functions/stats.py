@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or other marks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def clip(c: Column, lo: float | None, hi: float | None) -> Column:
     """Clip to [lo, hi]; a null value stays null and a missing bound is skipped."""
     out = c

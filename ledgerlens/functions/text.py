@@ -24,9 +24,13 @@ WHITE_SPACE_CHARS = (
 
 # Accepted date texts: ISO dates, eight digits, and year/month/day with
 # one- or two-digit month and day.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-_SLASH_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_SLASH_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+
+_DIGITS = r"^[0-9]+\z"
+# A number as people write it; a cast alone would also accept suffixes such as 1d.
+_PLAIN_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Minutes of day bounding the night and the two peak periods.
 NIGHT_FROM, NIGHT_UNTIL = 1320, 360
@@ -79,14 +83,15 @@ def minute_of_day(c: Column) -> Column:
     parts = F.split(c, ":")
     first, second = parts.getItem(0), parts.getItem(1)
     colon = F.when(
-        first.rlike("^[0-9]+$") & second.rlike("^[0-9]+$"),
-        first.try_cast("int") * 60 + second.try_cast("int"),
+        first.rlike(_DIGITS) & second.rlike(_DIGITS),
+        # Parts may be far too large for a minute count; such a time is null, not an error.
+        F.try_add(F.try_multiply(first.try_cast("bigint"), F.lit(60)), second.try_cast("bigint")).try_cast("int"),
     )
     hhmm = F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 3, 2).cast("int")
     return (
         F.when(c.contains(":"), colon)
-        .when(c.rlike("^[0-9]{4}$"), hhmm)
-        .when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+        .when(c.rlike(r"^[0-9]{4}\z"), hhmm)
+        .when(c.rlike(_DIGITS), c.try_cast("int"))
         .cast("int")
     )
 
@@ -117,7 +122,7 @@ def self_transfer_code(c: Column) -> Column:
 
 def in_bank_flag(c: Column) -> Column:
     """1 where the account-type text reads as the number 1 (``01`` does), else 0."""
-    return F.coalesce((c.try_cast("double") == 1).cast("int"), F.lit(0))
+    return F.when(c.rlike(_PLAIN_NUMBER) & (c.try_cast("double") == 1), 1).otherwise(0)
 
 
 def currency_bucket(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CURRENCY_BUCKETS, DEFAULT, Params
-from ledgerlens.functions.stats import safe_ratio
+from ledgerlens.functions.stats import column, safe_ratio
 
 KEY = ["key_set", "acct"]
 
@@ -35,7 +35,16 @@ BUCKET_COLUMNS = ["channel_type_entropy", "channel_type_top1",
 
 
 def channel_columns(channels: list[str]) -> tuple[list[str], list[str]]:
-    counts = [f"chan_{v}" for v in channels]
+    """Count and share columns of the sorted channel codes.
+
+    Column names don't tell upper from lower case, so of codes that differ only in case all but the
+    first get a number: ``chan_WEB`` and ``chan_web_2``.
+    """
+    seen: dict[str, int] = {}
+    counts = []
+    for v in channels:
+        nth = seen[v.lower()] = seen.get(v.lower(), 0) + 1
+        counts.append(f"chan_{v}" if nth == 1 else f"chan_{v}_{nth}")
     return counts, [f"chan_pct_{c}" for c in counts]
 
 
@@ -143,7 +152,7 @@ def window_features(wlegs: DataFrame, keys: DataFrame, channels: list[str],
     joined = keys.join(alg, KEY, "left").join(dist, KEY, "left")
 
     def z(name):
-        return F.coalesce(F.col(name), F.lit(0))
+        return F.coalesce(column(name), F.lit(0))
 
     tx = z("tx_cnt")
     amt_in, amt_out = z("amt_in_sum").cast("double"), z("amt_out_sum").cast("double")
@@ -186,5 +195,5 @@ def window_features(wlegs: DataFrame, keys: DataFrame, channels: list[str],
 
 def as_doubles(df: DataFrame, columns: list[str]) -> DataFrame:
     """Cast the feature columns to double, leaving the others."""
-    return df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c)
+    return df.select(*[column(c).cast("double").alias(c) if c in columns else column(c)
                        for c in df.columns])

@@ -20,9 +20,6 @@ from ledgerlens.functions import text as T
 from ledgerlens.functions.stats import clip
 from ledgerlens.operators.quantiles import exact_quantiles
 
-# A vocabulary names feature columns, so it must stay small.
-MAX_VOCABULARY = 1000
-
 LEG_COLUMNS = [
     "acct", "counterparty", "txn_day", "txn_amt", "amt_in", "amt_out",
     "is_self_txn_num", "is_our_bank", "channel_type", "currency_bucket",
@@ -104,10 +101,7 @@ def amount_cap(tx: DataFrame, q: float = DEFAULT.amount_cap_q) -> tuple[float |
 
 def channel_vocabulary(tx: DataFrame) -> list[str]:
     """Every channel code of the ledger (missing read as UNK), UNK always included, sorted."""
-    rows = (tx.select(T.channel_code(F.col("channel_type")).alias("v")).distinct()
-            .limit(MAX_VOCABULARY + 1).collect())
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"channel_type has more than {MAX_VOCABULARY} distinct values")
+    rows = tx.select(T.channel_code(F.col("channel_type")).alias("v")).distinct().collect()
     return sorted({r["v"] for r in rows} | {CHANNEL_UNKNOWN})
 
 

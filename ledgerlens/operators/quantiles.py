@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.stats import column
+
 # Rows allowed inside a verified bracket before it is ranked in one task.
 MAX_BRACKET_ROWS = 200_000
 HISTOGRAM_BUCKETS = 1024
@@ -27,7 +29,7 @@ APPROX_ACCURACY = 10_000
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Stack ``cols`` into (feature, value) rows, dropping null values."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), column(c).cast("double").alias("value"))
                       for c in cols])
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
@@ -65,18 +67,20 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
         F.percentile_approx("value", probes, APPROX_ACCURACY).alias("probe"),
     ).collect()
 
-    # One state per (feature, quantile): ranks wanted and the current bracket.
+    # A quantile lies between two neighbouring order statistics. Each has its own state, with its rank
+    # and current bracket, so that many equal values on either side can't keep a bracket wide.
     states = {}
     for row in first:
         n = row["n"]
         for i, q in enumerate(qs):
             h = q * (n - 1)
-            states[(row["feature"], i)] = {
-                "n": n, "h": h, "r0": math.floor(h), "r1": math.ceil(h),
-                "a": row["probe"][2 * i], "b": row["probe"][2 * i + 1],
-                "vmin": row["vmin"], "vmax": row["vmax"],
-                "below": None, "inside": None,
-            }
+            for side, rank in enumerate((math.floor(h), math.ceil(h))):
+                states[(row["feature"], 2 * i + side)] = {
+                    "n": n, "h": h, "rank": rank,
+                    "a": row["probe"][2 * i], "b": row["probe"][2 * i + 1],
+                    "vmin": row["vmin"], "vmax": row["vmax"],
+                    "below": None, "inside": None,
+                }
 
     def bracket_df(keys):
         rows = [(f, i, float(states[(f, i)]["a"]), float(states[(f, i)]["b"])) for f, i in keys]
@@ -107,9 +111,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
             below = r["below"] if r else 0
             upto = r["upto"] if r else 0
             ok = True
-            if below > st["r0"]:
+            if below > st["rank"]:
                 st["a"], ok = st["vmin"], False
-            if upto <= st["r1"]:
+            if upto <= st["rank"]:
                 st["b"], ok = st["vmax"], False
             if ok:
                 st["below"], st["inside"] = below, upto - below
@@ -139,9 +143,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
             new_a = new_b = None
             new_below = None
             for r in sorted(per_key.get(key, []), key=lambda r: r["bucket"]):
-                if new_a is None and seen + r["cnt"] > st["r0"]:
+                if new_a is None and seen + r["cnt"] > st["rank"]:
                     new_a, new_below = r["lo"], seen
-                if new_a is not None and seen + r["cnt"] > st["r1"]:
+                if new_a is not None and seen + r["cnt"] > st["rank"]:
                     new_b = r["hi"]
                     seen += r["cnt"]
                     break
@@ -149,37 +153,29 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float],
             st["a"], st["b"], st["below"], st["inside"] = new_a, new_b, new_below, seen - new_below
         wide = [k for k in wide if states[k]["inside"] > max_bracket_rows and states[k]["a"] < states[k]["b"]]
 
-    # Rank the rows inside each verified bracket; each group is bounded by the checks above.
-    keys = list(states)
-    result: dict[str, tuple[int, list]] = {}
-    if keys:
-        bdf = bracket_df(keys)
+    # A bracket of one value is the answer, however often the value occurs. Rows of the others are
+    # ranked; states that ended with the same bracket share one ranking.
+    found = {k: st["a"] for k, st in states.items() if st["a"] == st["b"]}
+    open_keys = [k for k in states if k not in found]
+    brackets = {(f, states[(f, i)]["a"], states[(f, i)]["b"]): i for f, i in open_keys}
+    if brackets:
         w = Window.partitionBy("feature", "qi").orderBy("value")
         inside = (
-            long.join(bdf, "feature")
+            long.join(bracket_df([(f, i) for (f, _, _), i in brackets.items()]), "feature")
             .where((F.col("value") >= F.col("a")) & (F.col("value") <= F.col("b")))
             .select("feature", "qi", "value", F.row_number().over(w).alias("rn"))
         )
-        wanted = [(f, i, states[(f, i)]["r0"] - states[(f, i)]["below"] + 1,
-                   states[(f, i)]["r1"] - states[(f, i)]["below"] + 1) for f, i in keys]
-        wdf = F.broadcast(spark.createDataFrame(wanted, "feature string, qi int, k0 int, k1 int"))
-        picked = (
-            inside.join(wdf, ["feature", "qi"])
-            .where((F.col("rn") == F.col("k0")) | (F.col("rn") == F.col("k1")))
-            .select("feature", "qi", "rn", "k0", "value")
-            .collect()
-        )
-        vals: dict = {}
-        for r in picked:
-            vals.setdefault((r["feature"], r["qi"]), {})["v0" if r["rn"] == r["k0"] else "v1"] = r["value"]
-            if r["rn"] == r["k0"]:
-                vals[(r["feature"], r["qi"])].setdefault("v1", None)
-        for (f, i), st in states.items():
-            v = vals[(f, i)]
-            v0 = v["v0"]
-            v1 = v["v1"] if v.get("v1") is not None else v0
-            value = v0 + (st["h"] - st["r0"]) * (v1 - v0)
-            n, lst = result.get(f, (st["n"], [None] * len(qs)))
-            lst[i] = value
-            result[f] = (n, lst)
+        place = {}
+        for f, i in open_keys:
+            st = states[(f, i)]
+            place[(f, i)] = (f, brackets[(f, st["a"], st["b"])], st["rank"] - st["below"] + 1)
+        wanted = F.broadcast(spark.createDataFrame(sorted(set(place.values())), "feature string, qi int, rn int"))
+        values = {(r["feature"], r["qi"], r["rn"]): r["value"]
+                  for r in inside.join(wanted, ["feature", "qi", "rn"]).collect()}
+        found.update({k: values[at] for k, at in place.items()})
+    result: dict[str, tuple[int, list]] = {}
+    for f, i in states:
+        if i % 2 == 0:
+            st, v0, v1 = states[(f, i)], found[(f, i)], found[(f, i + 1)]
+            result.setdefault(f, (st["n"], [None] * len(qs)))[1][i // 2] = v0 + (st["h"] - st["rank"]) * (v1 - v0)
     return result

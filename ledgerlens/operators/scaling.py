@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CAPPED_BASE, DEFAULT, LOG_COLS, SIGNED_LOG_COLS, Params
-from ledgerlens.functions.stats import clip, log1p_pos, signed_log1p
+from ledgerlens.functions.stats import clip, column, log1p_pos, signed_log1p
 from ledgerlens.operators.features import channel_columns, currency_columns
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -28,14 +28,14 @@ def capped_columns(channels: list[str]) -> list[str]:
 
 def fit_caps(raw: DataFrame, columns: list[str], lo_q: float, hi_q: float) -> dict[str, tuple]:
     """Exact interpolated (lo, hi) per column; all-null columns are left out."""
-    got = exact_quantiles(raw.select(*columns), columns, [lo_q, hi_q])
+    got = exact_quantiles(raw.select(*map(column, columns)), columns, [lo_q, hi_q])
     return {c: (got[c][1][0], got[c][1][1]) for c in columns if c in got}
 
 
 def fit_caps_approx(raw: DataFrame, columns: list[str], lo_q: float, hi_q: float,
                     accuracy: int = 10_000) -> DataFrame:
     """(feature, lo, hi) from ``percentile_approx``, rank error at most m / accuracy."""
-    q = approx_quantiles(raw.select(*columns), columns, [lo_q, hi_q], accuracy)
+    q = approx_quantiles(raw.select(*map(column, columns)), columns, [lo_q, hi_q], accuracy)
     return q.select("feature", F.col("q_0").alias("lo"), F.col("q_1").alias("hi"))
 
 
@@ -90,7 +90,7 @@ def align_columns(df: DataFrame, feature_cols: list[str], keep: list[str]) -> Da
     """Training column order; missing columns become 0.0 and extra ones are dropped."""
     present = set(df.columns)
     return df.select(*keep, *[
-        (F.col(c).cast("double") if c in present else F.lit(0.0)).alias(c) for c in feature_cols
+        (column(c).cast("double") if c in present else F.lit(0.0)).alias(c) for c in feature_cols
     ])
 
 
@@ -100,7 +100,7 @@ def apply_scaler(df: DataFrame, manifest: Manifest, keep: list[str]) -> DataFram
     log_cols, signed = set(manifest.log_cols), set(manifest.signed_log_cols)
     out = []
     for c in manifest.feature_cols:
-        e = F.col(c)
+        e = column(c)
         if c in manifest.caps:
             lo, hi = manifest.caps[c]
             e = clip(e, lo, hi)

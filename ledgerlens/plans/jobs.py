@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, Params
+from ledgerlens.functions.stats import column
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import model as M
 from ledgerlens.operators import scoring as SC
@@ -127,14 +128,14 @@ def training_matrix(spark: SparkSession, train_path: str, manifest_path: str,
     weights = M.pu_weights(keys, params.unlabeled_weight).select("acct", "weight")
     return (table.join(weights, "acct").join(folds, "acct")
             .select("acct", F.col("label").cast("int"), "weight", "fold",
-                    F.array(*[F.col(c).cast("double") for c in cols]).alias("features")))
+                    F.array(*[column(c).cast("double") for c in cols]).alias("features")))
 
 
 def prediction_matrix(spark: SparkSession, predict_path: str, manifest_path: str) -> DataFrame:
     table = spark.read.parquet(predict_path)
     manifest = Manifest.read(spark, manifest_path)
     cols = manifest.feature_cols or [c for c in table.columns if c != "acct"]
-    aligned = [F.col(c).cast("double") if c in table.columns else F.lit(0.0) for c in cols]
+    aligned = [column(c).cast("double") if c in table.columns else F.lit(0.0) for c in cols]
     return table.select("acct", F.array(*aligned).alias("features"))
 
 

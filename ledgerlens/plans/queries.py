@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, Params
 from ledgerlens.functions import text as T
+from ledgerlens.functions.stats import column
 from ledgerlens.operators import features as FT
 from ledgerlens.operators import keys as K
 from ledgerlens.operators import ledger as L
@@ -176,11 +177,14 @@ def activity_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_counterparty_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct counterparties per account from HyperLogLog++ sketches (1% relative error)."""
+    """Distinct counterparties per account from HyperLogLog sketches (about 1% standard error).
+
+    Sketches of accounts with few counterparties stay small, so millions of them fit an aggregate.
+    """
     legs = _pipe(spark, base, False, False).legs
     return legs.groupBy("acct").agg(
         F.count("*").alias("tx_cnt"),
-        F.approx_count_distinct("counterparty", 0.01).cast("long").alias("uniq_ctp_approx"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", 14)), F.lit(0)).cast("long").alias("uniq_ctp_approx"))
 
 
 def positive_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -246,7 +250,7 @@ def empty_window_keys(spark: SparkSession, base: str) -> DataFrame:
 def _train_block(spark, base, cols):
     p = _pipe(spark, base, True, False)
     feats = p.features((W.TRAIN,))
-    return feats.select("acct", *cols(p))
+    return feats.select("acct", *map(column, cols(p)))
 
 
 def activity_features(spark: SparkSession, base: str) -> DataFrame:

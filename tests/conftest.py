@@ -31,6 +31,8 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.session.timeZone", "UTC")
+        # Python workers import the library too.
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -70,3 +70,9 @@ def test_prefix_sums_without_groups(spark):
     got = prefix_sums(df, [F.col("o").asc()], {"v": F.col("v")}).toPandas().sort_values("o")
     exp = pdf["v"].cumsum() - pdf["v"]
     assert (got["v_before"].to_numpy() == exp.to_numpy()).all()
+
+
+def test_quantile_between_two_heavily_tied_values(spark):
+    df = spark.createDataFrame([(float(i >= 50),) for i in range(100)], "x double")
+    for limit in (10, 1000):
+        assert exact_quantiles(df, ["x"], [0.5, 0.1], max_bracket_rows=limit)["x"] == (100, [0.5, 0.0])

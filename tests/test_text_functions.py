@@ -58,3 +58,11 @@ def test_codes(spark):
     assert _one_col(spark, ["TWD", "twd", "usd", "JPY", None], T.currency_bucket) == \
         ["TWD", "TWD", "USD", "OTHER", "OTHER"]
     assert _one_col(spark, ["01", None, "UNK", "99"], T.channel_code) == ["01", "UNK", "UNK", "99"]
+
+
+def test_trailing_newlines_suffixes_and_huge_numbers(spark):
+    # Deliberately corrupted values, made up for this test.
+    assert _one_col(spark, ["2024-01-05\n", "20240105\n", "2024/1/5\n"], T.parse_date_text) == [None] * 3
+    times = ["0930\n", "99999999:00", "99999999999999999999:1", "99999999999", "10:05\n", "10:05:07", "0930"]
+    assert _one_col(spark, times, T.minute_of_day) == [None, None, None, None, None, 605, 570]
+    assert _one_col(spark, ["01", "1", "1.0", "1d", "1f", "02", "", None], T.in_bank_flag) == [1, 1, 1, 0, 0, 0, 0, 0]
