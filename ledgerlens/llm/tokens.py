@@ -23,8 +23,8 @@ PIECE = re.compile(r"\s*\S+|\s+")
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile(r" [^\W\d_]+")
 MARKS = ".,;:!?|"
-# Pieces kept before the memory is started anew, about 120 MB.
-MAX_KEPT = 600_000
+# Pieces kept before the memory is started anew, about 300 MB.
+MAX_KEPT = 1_500_000
 
 
 def read_tokenizer(path: str) -> str:
