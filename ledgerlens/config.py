@@ -35,11 +35,14 @@ class Params:
     min_flag_rate: float = 0.001
     flag_shift: float = 0.0
     # Boosted-tree settings (MLlib GBTClassifier).
-    gbt_max_iter: int = 12
+    # Early-stopped fits start with gbt_first_rounds and may grow to gbt_max_iter; others fit gbt_rounds.
+    gbt_first_rounds: int = 128
+    gbt_max_iter: int = 2000
+    gbt_rounds: int = 200
     gbt_step_size: float = 0.3
     gbt_max_depth: int = 4
-    gbt_min_instances: int = 5
-    gbt_subset_strategy: str = "all"
+    gbt_min_instances: int = 40
+    gbt_subset_strategy: str = "0.8"
     early_stopping_patience: int = 100
     # Entropy smoothing constant of the windowed profiles.
     entropy_eps: float = 1e-12

@@ -22,6 +22,7 @@ from ledgerlens.operators.features import as_doubles
 from ledgerlens.operators.scaling import Manifest, apply_scaler, fit_scaler
 from ledgerlens.operators.windows import PREDICT, TRAIN
 from ledgerlens.plans.pipeline import FeaturePipeline
+from ledgerlens.session import materialize
 from ledgerlens.sources import sinks
 from ledgerlens.sources import tables as S
 
@@ -139,26 +140,30 @@ def prediction_matrix(spark: SparkSession, predict_path: str, manifest_path: str
     return table.select("acct", F.array(*aligned).alias("features"))
 
 
+def cross_fit(spark: SparkSession, train_path: str, manifest_path: str, params: Params = DEFAULT) -> dict:
+    """The fold models, every training row's out-of-fold score, and the AUC report."""
+    train = materialize(M.with_vector(training_matrix(spark, train_path, manifest_path, params),
+                                      array_col="features"))
+    models = M.cross_fit(train, params)
+    oof = materialize(M.out_of_fold_scores(train, models))
+    return {"train": train, "models": models, "oof": oof, "auc": SC.auc_by_fold(oof, "oof_score", "label", "fold")}
+
+
 def fit_ensemble(spark: SparkSession, train_path: str, predict_path: str, manifest_path: str,
                  params: Params = DEFAULT) -> dict:
     """Cross-fit, calibrate and band-fit; returns the scores and the fitted pieces."""
-    train = M.with_vector(training_matrix(spark, train_path, manifest_path, params),
-                          array_col="features").persist()
-    pred = M.with_vector(prediction_matrix(spark, predict_path, manifest_path),
-                         array_col="features").persist()
-    models = M.cross_fit(train, params)
-    oof = M.out_of_fold_scores(train, models).persist()
-    auc = SC.auc_by_fold(oof, "oof_score", "label", "fold")
+    fitted = cross_fit(spark, train_path, manifest_path, params)
+    oof = fitted["oof"]
+    pred = materialize(M.with_vector(prediction_matrix(spark, predict_path, manifest_path),
+                                     array_col="features"))
     slope, intercept, _ = SC.platt_fit(oof, "oof_score", "label")
-    raw = M.ensemble_mean(models, pred.select("acct", "features"))
+    raw = M.ensemble_mean(fitted["models"], pred.select("acct", "features"))
     lo, hi = SC.band_bounds(oof, "oof_score", params.band_lo_q, params.band_hi_q)
-    band_keys = SC.band_rows(oof, "oof_score", lo, hi).select("acct")
-    band = train.join(band_keys, "acct")
+    band = fitted["train"].join(SC.band_rows(oof, "oof_score", lo, hi).select("acct"), "acct")
     rank = M.band_scores(band, pred.select("acct", "features"), params)
     blended = SC.blend(raw.select("acct", "raw_mean"), rank.select("acct", "rank_score"),
                        slope, intercept, params.blend_weight)
-    return {"models": models, "oof": oof, "auc": auc, "slope": slope, "intercept": intercept,
-            "band": (lo, hi), "blended": blended, "train": train, "pred": pred}
+    return {**fitted, "slope": slope, "intercept": intercept, "band": (lo, hi), "blended": blended, "pred": pred}
 
 
 def write_decisions(spark: SparkSession, blended: DataFrame, out_dir: str,
@@ -182,8 +187,6 @@ def train_and_score(spark: SparkSession, train_path: str, predict_path: str, man
     sinks.write_table(fitted["auc"], _p(out_dir, "oof_auc"))
     log.info("out-of-fold AUC: %s", [r.asDict() for r in spark.read.parquet(_p(out_dir, "oof_auc")).collect()])
     written = write_decisions(spark, fitted["blended"], out_dir, params)
-    for name in ("train", "pred", "oof"):
-        fitted[name].unpersist()
     return {**fitted, **written}
 
 

@@ -445,28 +445,29 @@ def boosted_classifier(spark: SparkSession, base: str) -> DataFrame:
         .select("acct", "prob")
 
 
-def _fitted(spark, base):
+def _cross_fitted(spark, base):
     built = _built(spark, base)
-    return jobs.fit_ensemble(spark, built["train_path"], built["predict_path"], built["manifest_path"])
+    return jobs.cross_fit(spark, built["train_path"], built["manifest_path"])
 
 
 def early_stopping_rounds(spark: SparkSession, base: str) -> DataFrame:
     """Per fold: rounds kept, rounds fitted and the held-out AUC at the kept round."""
-    fitted = _fitted(spark, base)
+    fitted = _cross_fitted(spark, base)
     rows = [(fm.fold, fm.rounds, len(fm.aucs), fm.aucs[fm.rounds - 1]) for fm in fitted["models"]]
     return spark.createDataFrame(rows, "fold int, best_rounds int, fitted_rounds int, valid_auc double")
 
 
 def out_of_fold_scores(spark: SparkSession, base: str) -> DataFrame:
-    return _fitted(spark, base)["oof"]
+    return _cross_fitted(spark, base)["oof"]
 
 
 def cross_validated_auc(spark: SparkSession, base: str) -> DataFrame:
-    return _fitted(spark, base)["auc"]
+    return _cross_fitted(spark, base)["auc"]
 
 
 def band_ranker(spark: SparkSession, base: str) -> DataFrame:
-    fitted = _fitted(spark, base)
+    built = _built(spark, base)
+    fitted = jobs.fit_ensemble(spark, built["train_path"], built["predict_path"], built["manifest_path"])
     return fitted["blended"].select("acct", "rank_score")
 
 
