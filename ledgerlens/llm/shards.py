@@ -22,6 +22,7 @@ from ledgerlens.operators.joins import broadcast_if_small
 
 SEED = 17
 BUCKET_BYTES = 16 << 20
+OWN_COLUMNS = {"shard", "bucket", "position", "first", "slot"}
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -30,13 +31,27 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.array_max(F.transform(numbers, lambda s: F.struct(F.xxhash64(F.lit(SEED), key, s).alias("h"), s.alias("s"))))["s"]
 
 
+def _without_clashes(documents: DataFrame) -> DataFrame:
+    """``documents`` with underscores after column names that the shard table needs for itself."""
+    taken = OWN_COLUMNS | {name.lower() for name in documents.columns}
+    for name in documents.columns:
+        if name.lower() in OWN_COLUMNS:
+            fresh = f"{name}_"
+            while fresh.lower() in taken:
+                fresh += "_"
+            taken.add(fresh.lower())
+            documents = documents.withColumnRenamed(name, fresh)
+    return documents
+
+
 def write_shards(documents: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text",
                  bucket_bytes: int = BUCKET_BYTES) -> None:
     """Write all columns and rows of ``documents`` in shuffled shards at ``path``.
 
     The table is partitioned by ``shard`` and has ``bucket`` and ``position`` beside the documents'
-    columns, which must not use these names. Equal ids share a shard, as do all null ids.
+    columns. A document column with a name in ``OWN_COLUMNS`` gets an underscore at its end. Equal ids share a shard, as do all null ids.
     """
+    documents = _without_clashes(documents)
     total = documents.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 8)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     # All rows of one id may be too many for a bucket, so the text takes part in choosing it.

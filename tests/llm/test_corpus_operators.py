@@ -130,6 +130,14 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, scratch):
     assert ((rows["grown"] == rows["shard"]) | (rows["grown"] == 4)).all() and (rows["grown"] == 4).any()
 
 
+def test_shards_keep_columns_with_clashing_names(spark, scratch):
+    docs = spark.createDataFrame([(1, "a", 5, "x", "y"), (2, None, None, None, "z")],
+                                 f"{DOCS}, Shard int, first string, shard_ string")
+    shards.write_shards(docs, f"{scratch}/clashing", 2)
+    rows = shards.read_shards(spark, f"{scratch}/clashing").orderBy("doc_id").select("doc_id", "text", "Shard__", "first_", "shard_")
+    assert [tuple(r) for r in rows.collect()] == [(1, "a", 5, "x", "y"), (2, None, None, None, "z")]
+
+
 def test_pseudonyms_keep_formats_links_and_other_text(spark):
     # Made-up personal data.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "no card 4111111111111112", "1999-02-28 and 28.02.1999",
