@@ -4,9 +4,9 @@ Two aggregates over the window legs build every feature:
 
 * an algebraic one per key (counts, sums, moments, maxima, one ``count_if``
   per channel and currency bucket), which Spark combines map-side;
-* a two-level one over (key, dimension, value) for counterparties, time bins
-  and days, so a hub account is reduced to its distinct values before the
-  shuffle on the key.
+* one over (key, dimension, value) for counterparties, time bins and days,
+  followed by how many values share each count, so even a hub account with
+  millions of counterparties is a few rows before the shuffle on the key.
 
 The channel and currency profiles are arithmetic on the category counts and
 need no pass of their own. Keys with no window leg get zeros everywhere.
@@ -118,17 +118,18 @@ def distribution_block(wlegs: DataFrame, totals: DataFrame, eps: float) -> DataF
     )
     pairs = (wlegs.select(*KEY, F.inline(dims)).where(F.col("value").isNotNull())
              .groupBy(*KEY, "dim", "value").agg(F.count("*").alias("c")))
-    with_totals = pairs.join(totals.select(*KEY, "n_ctp_legs", "n_bin_legs"), KEY)
+    shared = pairs.groupBy(*KEY, "dim", "c").agg(F.count("*").alias("n"))
+    with_totals = shared.join(totals.select(*KEY, "n_ctp_legs", "n_bin_legs"), KEY)
     dim = F.col("dim")
     total = F.when(dim == "ctp", F.col("n_ctp_legs")).otherwise(F.col("n_bin_legs"))
     p = F.col("c") / total
-    term = p * F.log(p + F.lit(eps))
+    term = F.col("n") * p * F.log(p + F.lit(eps))
     return with_totals.groupBy(*KEY).agg(
-        F.count_if(dim == "ctp").alias("uniq_ctp"),
-        F.count_if(dim == "day").alias("active_days"),
-        F.count_if(dim == "bin").alias("bin5_cnt"),
+        F.sum(F.when(dim == "ctp", F.col("n"))).alias("uniq_ctp"),
+        F.sum(F.when(dim == "day", F.col("n"))).alias("active_days"),
+        F.sum(F.when(dim == "bin", F.col("n"))).alias("bin5_cnt"),
         (-F.sum(F.when(dim == "ctp", term))).alias("ctp_entropy"),
-        F.sum(F.when(dim == "ctp", p * p)).alias("ctp_herfindahl"),
+        F.sum(F.when(dim == "ctp", F.col("n") * p * p)).alias("ctp_herfindahl"),
         F.max(F.when(dim == "bin", p)).alias("bin5_top1_ratio"),
         (-F.sum(F.when(dim == "bin", term))).alias("bin5_entropy"),
     )

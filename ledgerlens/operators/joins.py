@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 
 # Rows of a key table that may be shipped to every executor (about 100 bytes each).
 MAX_BROADCAST_ROWS = 2_000_000
+# Tasks that share the rows of one key in a shuffle join.
+HOT_PARTS = 16
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``n_rows`` (counted by the caller) is within the bound.
 
-    Beyond it the join stays a shuffle join, where adaptive execution splits
-    partitions of hot accounts.
+    Beyond it the join stays a shuffle join.
     """
     return F.broadcast(df) if n_rows <= max_rows else df
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, on: str, n_keys: int,
+              max_rows: int = MAX_BROADCAST_ROWS, parts: int = HOT_PARTS) -> DataFrame:
+    """Inner join of many ``rows``, of which one key may hold a large share, with ``n_keys`` keys.
+
+    Few keys are broadcast. Otherwise the rows of every key are dealt over ``parts`` tasks by their
+    own hash, and each key is repeated for all of them; aggregates over the result then combine
+    within those tasks before they shuffle on the key.
+    """
+    if n_keys <= max_rows:
+        return rows.join(F.broadcast(keys), on)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    repeated = keys.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [on, "_part"]).drop("_part")

@@ -112,6 +112,11 @@ def fit_ledger(tx: DataFrame, params: Params = DEFAULT) -> LedgerState:
     return LedgerState(kind, origin, cap, n, channel_vocabulary(tx))
 
 
+def clean_accounts(tx: DataFrame) -> DataFrame:
+    """Only the cleaned ids of payer and payee, for which nothing has to be known of the ledger."""
+    return tx.select(*[T.clean_id(F.col(c)).alias(c) for c in ("from_acct", "to_acct")])
+
+
 def clean_transactions(tx: DataFrame, state: LedgerState) -> DataFrame:
     """Typed, cleaned transfers: one row per ledger row, bad values as nulls."""
     m = T.minute_of_day(F.col("txn_time"))
@@ -159,9 +164,12 @@ def all_legs(clean: DataFrame, day_col: str = "txn_day") -> DataFrame:
 
 def ledger_legs(clean: DataFrame) -> DataFrame:
     """Legs with an account and a day; a leg with no counterparty stays."""
-    return (all_legs(clean)
-            .where(F.col("acct").isNotNull() & F.col("txn_day").isNotNull())
-            .select(*LEG_COLUMNS))
+    return with_account_and_day(all_legs(clean)).select(*LEG_COLUMNS)
+
+
+def with_account_and_day(legs: DataFrame) -> DataFrame:
+    """The legs that later steps can use."""
+    return legs.where(F.col("acct").isNotNull() & F.col("txn_day").isNotNull())
 
 
 def alerts_with_day(alerts: DataFrame, state: LedgerState) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, Params
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import MAX_BROADCAST_ROWS, join_keys
 
 TRAIN, PREDICT = "train", "predict"
 
@@ -31,8 +31,8 @@ def window_widths(day_counts: DataFrame, tagged_keys: DataFrame, n_keys: int,
     Works on legs per (account, day), so hub accounts arrive already reduced.
     """
     w, fb = params.window_days, params.fallback_days
-    keys = broadcast_if_small(tagged_keys.select("key_set", "acct", "event_day"), n_keys)
-    pairs = (day_counts.join(keys, "acct")
+    keys = tagged_keys.select("key_set", "acct", "event_day")
+    pairs = (join_keys(day_counts, keys, "acct", n_keys)
              .withColumn("delta", F.col("event_day") - F.col("txn_day"))
              .where(F.col("delta") >= 1))
     per_set = pairs.groupBy("key_set").agg(
@@ -53,7 +53,7 @@ def window_widths(day_counts: DataFrame, tagged_keys: DataFrame, n_keys: int,
 
 
 def window_legs(legs: DataFrame, tagged_keys: DataFrame, widths: dict[str, int | None],
-                n_keys: int) -> DataFrame:
+                n_keys: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every (key, leg) pair inside the key's window, with ``delta_days``."""
     width_col = None
     for key_set, width in widths.items():
@@ -61,8 +61,7 @@ def window_legs(legs: DataFrame, tagged_keys: DataFrame, widths: dict[str, int |
         test = F.col("key_set") == key_set
         width_col = F.when(test, value) if width_col is None else width_col.when(test, value)
     keys = tagged_keys.withColumn("_width", width_col)
-    keys = broadcast_if_small(keys, n_keys)
-    joined = legs.join(keys, "acct")
+    joined = join_keys(legs, keys, "acct", n_keys, max_broadcast_rows)
     delta = F.col("event_day") - F.col("txn_day")
     return (joined.where((delta >= 1) & (delta <= F.col("_width")))
             .withColumn("delta_days", delta.cast("int")).drop("_width"))

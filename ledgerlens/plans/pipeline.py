@@ -65,6 +65,15 @@ class FeaturePipeline:
             return self._legs
         return self.stage("legs", L.ledger_legs(self.clean))
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        """Cleaned transfers for what reads accounts and days alone.
+
+        Amounts aren't clipped, so neither the amount cap nor the channels have to be computed.
+        """
+        kind, origin = L.date_kind_and_origin(self.tx, "txn_date_raw", "txn_date")
+        return L.clean_transactions(spread(self.tx), L.LedgerState(kind, origin, None, 0))
+
     @cached_property
     def alerts_clean(self) -> DataFrame:
         if self.alerts is None:

@@ -8,6 +8,8 @@ session's checkpoint folder and return the written result read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from ledgerlens.session import run_folder
 from ledgerlens.sources import sinks
 from ledgerlens.sources import tables as S
 
+# Accounts that count as hubs: so many with the most legs.
+HUBS = 100
+COMPARED_WIDTHS = (30, 60, 90)
+
 
 def _tx(spark, base):
     return S.read_transactions(spark, S.table_path(base, "acct_transaction"))
@@ -128,7 +134,7 @@ def duplicate_transfers(spark: SparkSession, base: str) -> DataFrame:
 
 def account_universe(spark: SparkSession, base: str) -> DataFrame:
     """Every account of the ledger with payer and payee row counts."""
-    return Q.account_universe(_pipe(spark, base, False, False).clean)
+    return Q.account_universe(L.clean_accounts(_tx(spark, base)))
 
 
 def ledger_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -138,12 +144,20 @@ def ledger_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def counterparty_degrees(spark: SparkSession, base: str) -> DataFrame:
     """One-hop transfer graph degrees per account."""
-    return Q.counterparty_degrees(_pipe(spark, base, False, False).clean)
+    return Q.counterparty_degrees(_pipe(spark, base, False, False).dated)
 
 
 def busiest_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Top 100 accounts by leg count with their share of all legs."""
-    return Q.busiest_accounts(_pipe(spark, base, False, False).legs, 100)
+    return Q.busiest_accounts(L.ledger_legs(_pipe(spark, base, False, False).dated), HUBS)
+
+
+def hub_counterparty_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, the share of its legs that go to the busiest accounts: its exposure to collectors."""
+    p = _pipe(spark, base, False, False)
+    legs = L.with_account_and_day(L.all_legs(p.dated)).select("acct", "counterparty", "txn_day", "side")
+    legs = p.stage("sided_legs", legs)
+    return Q.hub_counterparty_share(legs, p.stage("hubs", Q.busiest_accounts(legs, HUBS)))
 
 
 def ledger_daily_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -165,11 +179,11 @@ def normalize_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 # Keys ------------------------------------------------------------------------
 def last_activity_day(spark: SparkSession, base: str) -> DataFrame:
-    return _pipe(spark, base, False, False).last_days
+    return K.last_activity_day(L.ledger_legs(_pipe(spark, base, False, False).dated))
 
 
 def ledger_last_day(spark: SparkSession, base: str) -> DataFrame:
-    return K.ledger_last_day(_pipe(spark, base, False, False).legs)
+    return K.ledger_last_day(L.ledger_legs(_pipe(spark, base, False, False).dated))
 
 
 def activity_table(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +195,7 @@ def approx_counterparty_counts(spark: SparkSession, base: str) -> DataFrame:
 
     Sketches of accounts with few counterparties stay small, so millions of them fit an aggregate.
     """
-    legs = _pipe(spark, base, False, False).legs
+    legs = L.ledger_legs(_pipe(spark, base, False, False).dated)
     return legs.groupBy("acct").agg(
         F.count("*").alias("tx_cnt"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", 14)), F.lit(0)).cast("long").alias("uniq_ctp_approx"))
@@ -287,6 +301,21 @@ def raw_training_features(spark: SparkSession, base: str) -> DataFrame:
     return _pipe(spark, base, True, False).raw_training_features()
 
 
+def window_features_by_width(spark: SparkSession, base: str) -> DataFrame:
+    """All raw features of every training key over 30, 60 and 90 days, to compare look-back widths.
+
+    An empty window isn't widened: its features are 0.
+    """
+    p = _pipe(spark, base, True, False)
+    widths = {str(days): days for days in COMPARED_WIDTHS}
+    keys = p.stage("keys_by_width", reduce(
+        DataFrame.unionByName, [W.tag_keys(p.training_keys, name) for name in widths]))
+    legs = W.window_legs(p.legs, keys, widths, len(widths) * p.key_count((W.TRAIN,)))
+    feats = FT.window_features(legs, keys, p.state.channels, p.params, stage=p.stage)
+    return FT.as_doubles(feats.select("acct", F.col("key_set").cast("int").alias("width"), "label",
+                                      *[column(c) for c in p.feature_cols]), p.feature_cols)
+
+
 def raw_prediction_features(spark: SparkSession, base: str) -> DataFrame:
     return _pipe(spark, base, False, True).raw_prediction_features()
 
