@@ -26,7 +26,7 @@ IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d(?!\d)"
 DATE_DAY_FIRST = r"\d\d([./])\d\d\1(?:19|20)\d\d(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
+PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 PHONE_ABROAD = r"\+[2-9]\d(?:[ .()-]{0,2}\d){6,12}(?!\d)"
 # The back-reference of DATE_DAY_FIRST counts groups, so that pattern comes first.
 PRIVATE = (r"(?<![A-Za-z0-9])(?:" + "|".join(
@@ -100,14 +100,12 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    """Area code and exchange keep starting with 2 to 9; a leading country code stays."""
+    """The last ten digits are permuted; a leading country code stays."""
     digits = _digits(text)
     lead = F.slice(digits, F.lit(1), F.size(digits) - 10)
     number = F.slice(digits, F.size(digits) - 9, F.lit(10))
-    radix = lambda i: F.when(i.isin(0, 3), 8).otherwise(10)
-    low = lambda i: F.when(i.isin(0, 3), 2).otherwise(0)
-    moved = permute(F.transform(number, lambda d, i: d - low(i)), F.transform(number, lambda _, i: radix(i)), f"{key}phone")
-    return _refilled(text, F.concat(lead.cast("array<bigint>"), F.transform(moved, lambda d, i: d + low(i))))
+    moved = permute(number, F.transform(number, lambda _: F.lit(10)), f"{key}phone")
+    return _refilled(text, F.concat(lead.cast("array<bigint>"), moved))
 
 
 def _phone_abroad(text: Column, key: str) -> Column:

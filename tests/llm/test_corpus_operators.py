@@ -141,10 +141,13 @@ def test_shards_keep_columns_with_clashing_names(spark, scratch):
 def test_pseudonyms_keep_formats_links_and_other_text(spark):
     # Made-up personal data.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "no card 4111111111111112", "1999-02-28 and 28.02.1999",
-             "1999-02-30", "at 10.1.2.3 or 10.1.2.300", "a.b7@mail.example", "(212) 555-0199 or +1 212 555 0199", "clean 12 text", None, ""]
+             "1999-02-30", "at 10.1.2.3 or 10.1.2.300", "a.b7@mail.example", "(212) 555-0199 or +1 212 555 0199", "clean 12 text", None, "",
+             "+1 (017) 555-7713 or 212-055-0199"]
     got = {r["doc_id"]: r for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), DOCS), "key", count_col="n").collect()}
-    assert [got[i]["n"] for i in range(len(texts))] == [2, 0, 2, 0, 1, 1, 2 if got[6]["n"] == 2 else 1, 0, 0, 0]
+    assert [got[i]["n"] for i in range(len(texts))] == [2, 0, 2, 0, 1, 1, 2, 0, 0, 0, 2]
     assert all(got[i]["text"] == texts[i] for i in (1, 3, 7, 8, 9))
+    local, abroad = (re.sub(r"\D", "", number) for number in got[6]["text"].split(" or "))
+    assert abroad == "1" + local != "12125550199"
     first, second = re.findall(r"(?:\d ?){15}\d", got[0]["text"])
     digits = [int(d) for d in second]
     assert first.replace(" ", "") == second != "4111111111111111"
