@@ -13,6 +13,8 @@ Only DataFrame expressions are used. Texts without any match are returned as the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CREDENTIAL = r"""(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?["']?[A-Za-z0-9_/+-]{8,}"""
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d(?!\d)"
-DATE_DAY_FIRST = r"\d\d([./])\d\d\1(?:19|20)\d\d(?!\d)"
-CARD = r"\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])"
+DATE_DAY_FIRST = r"\d\d(?:/\d\d/|\.\d\d\.)(?:19|20)\d\d(?!\d)"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 PHONE_ABROAD = r"\+[2-9]\d(?:[ .()-]{0,2}\d){6,12}(?!\d)"
-# The back-reference of DATE_DAY_FIRST counts groups, so that pattern comes first.
-PRIVATE = (r"(?<![A-Za-z0-9])(?:" + "|".join(
-    [DATE_DAY_FIRST, CREDENTIAL, EMAIL, DATE, IPV4, PHONE, CARD, PHONE_ABROAD]) + ")")
+OTHERS = "|".join([DATE_DAY_FIRST, CREDENTIAL, EMAIL, DATE, IPV4, PHONE])
+# Numbers side by side, up to where another kind of value starts. Cards are looked for inside, as
+# only the Luhn sum tells which of the numbers belong together.
+NUMBERS = (r"(?=\d(?:[ -]?\d){12})\d++(?![A-Za-z])"
+           rf"(?:[ -](?!{OTHERS})\d++(?![A-Za-z]))*+")
+PRIVATE = rf"(?<![A-Za-z0-9])(?:{OTHERS}|{NUMBERS}|{PHONE_ABROAD})"
+# Digits in the groups of a printed card number.
+CARD_GROUPS = r"1[3-9]|4-4-4-4|4-6-5|4-6-4|4-4-5|4-3-3-3|4-4-4-4-3|6-13"
+CARD = r"(?<![0-9A-Za-z])\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])"
 
 
 def permute(values: Column, radices: Column, key: str) -> Column:
@@ -84,6 +91,49 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d.cast("int"))
 
 
+def _piece(text: Column, private: bool) -> Column:
+    return F.struct(text.alias("text"), F.lit(private).alias("private"))
+
+
+def _alternating(text: Column, pattern: str, pieces: Callable[[Column], Column]) -> Column:
+    """``text`` as pieces: what lies between the matches of ``pattern``, and the ``pieces`` of each match."""
+    matches = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
+    return F.flatten(F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.concat(
+        F.array(_piece(gap, False)), F.when(match.isNotNull(), pieces(match)).otherwise(F.slice(F.array(_piece(gap, False)), 1, 0)))))
+
+
+def _numbers(text: Column) -> Column:
+    """Pieces of a match of ``NUMBERS``: card numbers in their usual groups, and what lies between them.
+
+    If there are none, the numbers are joined to as many as 19 digits, for cards in other groups.
+    """
+    groups = F.regexp_extract_all(text, F.lit(r"([ -]?\d+)"), 1)
+    none = F.slice(F.array(_piece(text, False)), 1, 0)
+
+    def step(state: Column, at: Column) -> Column:
+        def card_of(size: Column) -> Column:
+            window = F.transform(F.slice(groups, at, size), lambda g: F.regexp_replace(g, "[ -]", ""))
+            shape = F.array_join(F.transform(window, lambda g: F.length(g).cast("string")), "-")
+            return shape.rlike(f"^(?:{CARD_GROUPS})$") & (_luhn_sum(_digits(F.array_join(window, ""))) % 10 == 0)
+
+        def extended(size: Column) -> Column:
+            group = F.get(groups, at - 1)
+            lead = F.regexp_extract(group, "^[ -]?", 0)
+            card = F.substr(F.array_join(F.slice(groups, at, size), ""), F.length(lead) + 1)
+            return F.struct(
+                F.concat(state["pieces"], F.when(size.isNull(), F.array(_piece(group, False))).otherwise(
+                    F.array(_piece(lead, False), _piece(card, True)))).alias("pieces"),
+                (at + F.coalesce(size, F.lit(1))).alias("next"))
+
+        sizes = F.filter(F.sequence(F.lit(1), F.least(F.lit(5), F.size(groups) - at + 1)), card_of)
+        return F.when(at < state["next"], state).otherwise(F.transform(F.array(F.get(sizes, F.lit(0))), extended)[0])
+
+    start = F.struct(none.alias("pieces"), F.lit(1).alias("next"))
+    usual = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step)["pieces"]
+    return F.transform(F.array(usual), lambda found: F.when(F.exists(found, lambda p: p["private"]), found).otherwise(
+        _alternating(text, CARD, lambda card: F.array(_piece(card, True)))))[0]
+
+
 def _card(text: Column, key: str) -> Column:
     """The issuer digit stays, the digits after it are permuted and the check digit is made right."""
     digits = _digits(text)
@@ -171,19 +221,20 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text",
     count 0; an empty one stays empty.
     """
     text = F.col(text_col)
+    is_numbers = lambda match: match.rlike(r"^\d[\d -]*$") & ~match.rlike(f"^(?:{DATE}|{PHONE})$")
 
-    def rebuilt(found: Column) -> Column:
-        new = F.transform(found, lambda m: pseudonym(m, key))
+    def rebuilt(pieces: Column) -> Column:
+        new = F.transform(pieces, lambda p: F.when(p["private"], pseudonym(p["text"], key)).otherwise(p["text"]))
 
         def joined(values: Column) -> Column:
-            parts = F.zip_with(F.split(text, PRIVATE, -1), values, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
-            changed = F.filter(F.zip_with(found, values, lambda a, b: a != b), lambda c: c)
-            return F.struct(F.array_join(parts, "").alias("text"), F.size(changed).alias("count"))
+            changed = F.filter(F.zip_with(pieces, values, lambda a, b: a["text"] != b), lambda c: c)
+            return F.struct(F.array_join(values, "").alias("text"), F.size(changed).alias("count"))
 
         return F.transform(F.array(new), joined)[0]
 
-    matches = F.regexp_extract_all(text, F.lit(f"({PRIVATE})".replace(r"\1", r"\2")), 1)
-    changed = F.when(text.rlike(PRIVATE), F.transform(F.array(matches), rebuilt)[0])
+    pieces = _alternating(text, PRIVATE, lambda match: F.when(is_numbers(match), _numbers(match)).otherwise(
+        F.array(_piece(match, True))))
+    changed = F.when(text.rlike(PRIVATE), F.transform(F.array(pieces), rebuilt)[0])
     fresh = "pseudonymised"
     while fresh in documents.columns:
         fresh += "_"

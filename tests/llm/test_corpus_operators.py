@@ -156,6 +156,23 @@ def test_pseudonyms_keep_formats_links_and_other_text(spark):
     assert iso == "-".join(dotted.split(".")[::-1]) != "1999-02-28"
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up personal data: a well-known test card number between other numbers.
+    card = "4111111111111111"
+    spaced = "4111 1111 1111 1111"
+    texts = [card, f"{card} 12/27", f"{spaced} 123", f"row 12 {card}", f"1234 5678 9 {spaced} 2027 1", f"{card} {spaced}",
+             f"{card} 212-555-0199", f"{card} 2027-01-10", f"{card} 10.1.2.3", "41 11 11 11 11 11 11 11", "3782-822463-10005 4",
+             "12 13 14 15 16 17 18 20"]
+    got = [(r["text"], r["n"]) for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), DOCS), "key", count_col="n")
+           .orderBy("doc_id").collect()]
+    new = got[0][0]
+    new_spaced = " ".join(re.findall("....", new))
+    assert new != card and [n for _, n in got] == [1, 1, 1, 1, 1, 2, 2, 2, 2, 1, 1, 0]
+    assert [t for t, _ in got[:6]] == [t.replace(card, new).replace(spaced, new_spaced) for t in texts[:6]]
+    assert all(t.startswith(f"{new} ") and t[17:] != old[17:] for (t, _), old in zip(got[6:9], texts[6:9]))
+    assert got[9][0].replace(" ", "") == new and got[10][0].endswith(" 4") and got[11][0] == texts[11]
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("org/", "allow"), Rule("a.org/x/", "block")]
     urls = [f"http://w{i}.org/good{i}" for i in range(60)] + [f"http://a.org/x/spam{i}" for i in range(60)]
