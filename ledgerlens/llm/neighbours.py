@@ -7,6 +7,9 @@ which they are likely to hold its neighbours, given its own place between the ce
 borders, until they promise a fixed chance of success. What the tables find is merged
 and ranked by the exact inner product of the original vectors.
 
+Long vectors would press shorter ones into a single cell, so vectors are hashed in bands
+of similar length, and a query visits its cells in every band.
+
 Cells are searched in blocks of bounded size: a crowded cell is split into several
 blocks of vectors and of queries, and every pair of such blocks is one small group.
 """
@@ -25,11 +28,13 @@ from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import materialize
 
 TABLES, PROJECTIONS, WIDTH = 6, 3, 1.0
-# Chance, within one table, that the visited cells hold a neighbour at the usual distance.
-SUCCESS, USUAL_DISTANCE = 0.42, 1.1
+# Chance, within one table, that the visited cells hold a neighbour at this distance. Vectors at a right
+# angle are that far apart, and any with a positive inner product are nearer, whatever their lengths.
+SUCCESS, FAR_DISTANCE = 0.42, 2 ** 0.5
 SEED = 5
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 4_000
-_STEPS = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
+REACH = 2
+_STEPS = np.array(list(product(range(-REACH, REACH + 1), repeat=PROJECTIONS)))
 # Cells run from -HALF to HALF - 1 on each axis; projections of unit vectors stay far inside.
 HALF = 512
 
@@ -52,13 +57,13 @@ def _places(points: np.ndarray) -> Iterator[np.ndarray]:
 
 def probes(queries: np.ndarray) -> Iterator[list[np.ndarray]]:
     """For each query, by table, the cells to visit: most promising first, until their chances add up to SUCCESS."""
-    by_table, spread = [], USUAL_DISTANCE / WIDTH
+    by_table, spread = [], FAR_DISTANCE / WIDTH
     for place in _places(queries):
         cell = np.floor(place).astype(np.int64)
         inside = place - cell
         chance = np.stack([_normal_share((s + 1 - inside) / spread) - _normal_share((s - inside) / spread)
-                           for s in (-1, 0, 1)], axis=2)
-        success = np.prod([chance[:, k, _STEPS[:, k] + 1] for k in range(PROJECTIONS)], axis=0)
+                           for s in range(-REACH, REACH + 1)], axis=2)
+        success = np.prod([chance[:, k, _STEPS[:, k] + REACH] for k in range(PROJECTIONS)], axis=0)
         order = np.argsort(-success, axis=1, kind="stable")
         reached = np.cumsum(np.take_along_axis(success, order, axis=1), axis=1)
         by_table.append([_cell_numbers(own + _STEPS[ranks[: np.searchsorted(sums, SUCCESS) + 1]])
@@ -116,37 +121,47 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str =
         for batch in batches:
             if len(batch):
                 x, asks = np.stack(batch["vector"]).astype(np.float64) / longest, batch["asks"].to_numpy(bool)
+                # Band 0 holds vectors of more than half the longest length, band 1 of more than a quarter.
+                band = np.maximum(np.floor(-np.log2(np.linalg.norm(x, axis=1))), 0).astype(np.int64)
+                x *= 2.0 ** band[:, None]
                 rest = np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))
                 own = [_cell_numbers(np.floor(p).astype(np.int64)) for p in _places(np.column_stack([x, rest]))]
                 # A query's length doesn't change its ranking; at full length its further component is zero.
                 q = x[asks] / np.linalg.norm(x[asks], axis=1, keepdims=True)
                 visits = np.full(len(x), None, object)
                 visits[asks] = np.fromiter(probes(np.column_stack([q, np.zeros(len(q))])), object, len(q))
-                yield batch.assign(own=list(np.stack(own, axis=1)), visits=visits)
+                yield batch.assign(band=band, own=list(np.stack(own, axis=1)), visits=visits)
 
     element = vectors.schema[vector_col].dataType.simpleString()
     stored = materialize(rows.filter(F.size("vector") == size).mapInPandas(
-        hashed, f"id long, vector {element}, asks boolean, own array<long>, visits array<array<long>>"))
-    members = stored.select("id", "vector", F.posexplode("own").alias("table", "cell"))
+        hashed, f"id long, vector {element}, asks boolean, band long, own array<long>, visits array<array<long>>"))
+    members = stored.select("id", "vector", "band", F.posexplode("own").alias("table", "cell"))
     visits = (stored.filter("asks").select("id", "vector", F.posexplode("visits").alias("table", "cells"))
               .select("id", "vector", "table", F.explode("cells").alias("cell")))
+    return _searched(members, visits, count)
+
+
+def _searched(members: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the best of the ``members`` in the cells that each query visits."""
     # Blocks by cell; the grid has a bounded number of cells, whatever the number of vectors.
-    blocks = (members.groupBy("table", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
+    blocks = (members.groupBy("table", "band", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
               .join(visits.groupBy("table", "cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_parts")),
                     ["table", "cell"]))
     blocks = materialize(blocks)
     blocks = broadcast_if_small(blocks, blocks.count())
 
-    def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+    def dealt(df: DataFrame, keys: list[str], own: str, other: str, asks: bool) -> DataFrame:
         """Each row in one of its own side's parts, once for every part of the other side."""
-        return (df.join(blocks, ["table", "cell"])
+        return (df.join(blocks, keys)
                 .withColumn(f"{own}_no", F.pmod(F.xxhash64("id"), F.col(own)))
                 .withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                .select("table", "cell", "parts_no", "query_parts_no", "id", "vector", F.lit(asks).alias("asks")))
+                .select("table", "band", "cell", "parts_no", "query_parts_no", "id", "vector", F.lit(asks).alias("asks")))
 
-    found = (dealt(members, "parts", "query_parts", False).unionByName(dealt(visits, "query_parts", "parts", True))
-             .groupBy("table", "cell", "parts_no", "query_parts_no")
+    found = (dealt(members, ["table", "band", "cell"], "parts", "query_parts", False)
+             .unionByName(dealt(visits, ["table", "cell"], "query_parts", "parts", True))
+             .groupBy("table", "band", "cell", "parts_no", "query_parts_no")
              .applyInPandas(lambda rows: _best(rows, count), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

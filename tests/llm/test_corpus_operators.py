@@ -199,6 +199,20 @@ def test_neighbours_reach_most_of_the_exact_ones(spark):
     assert all(abs(scores[r.query_id, r.vec_id] - r.score) < 1e-12 for r in got.itertuples())
 
 
+@pytest.mark.parametrize("longest", [3, 1000])
+def test_neighbours_among_vectors_of_mixed_lengths(spark, longest):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 24))
+    vectors *= rng.uniform(0.5, 1, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= longest / np.linalg.norm(vectors[1])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest(df, F.col("vec_id") % 20 == 0, 20).toPandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    shares = [len(set(np.argsort(-scores[q])[:20]) & set(g["vec_id"])) / 20 for q, g in got.groupby("query_id")]
+    assert len(got) == 150 * 20 and sum(shares) >= 0.9 * 150
+
+
 @pytest.mark.parametrize("scorer,mark", [(score_quality, " | "), (score_toxicity, " grumble ")])
 def test_classifiers_on_held_out_rows(spark, scorer, mark):
     texts = [prose(60) if i % 3 else prose(20) + mark + prose(10) + mark + prose(10) + mark + prose(9) for i in range(900)]
