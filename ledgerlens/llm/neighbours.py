@@ -8,7 +8,8 @@ borders, until they promise a fixed chance of success. What the tables find is m
 and ranked by the exact inner product of the original vectors.
 
 Long vectors would press shorter ones into a single cell, so vectors are hashed in bands
-of similar length, and a query visits its cells in every band.
+of similar length, and a query visits its cells in every band. A query whose cells hold
+too few vectors is compared with all of them.
 
 Cells are searched in blocks of bounded size: a crowded cell is split into several
 blocks of vectors and of queries, and every pair of such blocks is one small group.
@@ -107,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str =
 
     ``is_query`` is a condition on the rows of ``vectors``. Ties go to the smaller id. Null, zero and
     non-finite vectors and rows without an id take no part, nor do vectors of another than the most
-    common dimension. A query with fewer other vectors in reach gets those.
+    common dimension. A query gets fewer only if there are fewer other vectors.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter(
@@ -138,7 +139,17 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str =
     members = stored.select("id", "vector", "band", F.posexplode("own").alias("table", "cell"))
     visits = (stored.filter("asks").select("id", "vector", F.posexplode("visits").alias("table", "cells"))
               .select("id", "vector", "table", F.explode("cells").alias("cell")))
-    return _searched(members, visits, count)
+    found = materialize(_searched(members, visits, count))
+    # A query that found too little is compared with everything, as one large cell.
+    wanted = min(count, stored.select("id").distinct().limit(count + 1).count() - 1)
+    served = found.groupBy("query_id").count().filter(F.col("count") >= wanted).select(F.col("query_id").alias("id"))
+    short = materialize(stored.filter("asks").select("id", "vector").join(served, "id", "left_anti")) if wanted > 0 else None
+    if short is None or short.isEmpty():
+        return found
+    one_cell = [F.lit(0).alias("table"), F.lit(0).cast("long").alias("cell")]
+    rest = _searched(stored.select("id", "vector", F.lit(0).cast("long").alias("band"), *one_cell),
+                     short.select("id", "vector", *one_cell), count)
+    return found.join(short.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(rest)
 
 
 def _searched(members: DataFrame, visits: DataFrame, count: int) -> DataFrame:

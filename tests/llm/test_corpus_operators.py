@@ -213,6 +213,14 @@ def test_neighbours_among_vectors_of_mixed_lengths(spark, longest):
     assert len(got) == 150 * 20 and sum(shares) >= 0.9 * 150
 
 
+def test_neighbours_are_complete_in_small_tables(spark):
+    vectors = np.concatenate([np.eye(6), -np.eye(6)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest(df, F.lit(True), 20).toPandas()
+    assert len(got) == 12 * 11 and set(got.groupby("query_id")["vec_id"].nunique()) == {11}
+    assert (got[got["rank"] == 11]["score"] == -1).all()
+
+
 @pytest.mark.parametrize("scorer,mark", [(score_quality, " | "), (score_toxicity, " grumble ")])
 def test_classifiers_on_held_out_rows(spark, scorer, mark):
     texts = [prose(60) if i % 3 else prose(20) + mark + prose(10) + mark + prose(10) + mark + prose(9) for i in range(900)]
