@@ -90,16 +90,22 @@ def _best(rows: pd.DataFrame, count: int) -> pd.DataFrame:
     _, first, kind = np.unique(x.view(f"V{x.shape[1] * 8}").ravel(), return_index=True, return_inverse=True)
     members = np.argsort(kind, kind="stable")
     starts = np.searchsorted(kind[members], np.arange(len(first) + 1))
-    out = []
     scores = q @ x[first].T
     keep = min(count + 1, len(first))  # one more, as the query itself may be among them
-    for row, near in enumerate(np.argpartition(-scores, keep - 1, axis=1)[:, :keep]):
+    # Whatever reaches the last kept score takes part, so that ids decide between ties; the slack covers rounding.
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.sqrt((x * x).sum(axis=1).max())
+    reached = np.partition(scores, len(first) - keep, axis=1)[:, len(first) - keep] - slack
+    near_ids, near_scores = [], []
+    for row, least in enumerate(reached):
+        near = np.flatnonzero(scores[row] >= least)
         found = np.concatenate([members[starts[k]: min(starts[k + 1], starts[k] + count + 1)] for k in near])
         found = found[ids[found] != asking[row]]
         exact = np.einsum("ij,j->i", x[found], q[row])
         top = np.lexsort((ids[found], -exact))[:count]
-        out.append(pd.DataFrame({"query_id": asking[row], "vec_id": ids[found[top]], "score": exact[top]}))
-    return pd.concat(out)
+        near_ids.append(ids[found[top]])
+        near_scores.append(exact[top])
+    return pd.DataFrame({"query_id": np.repeat(asking, [len(n) for n in near_ids]), "vec_id": np.concatenate(near_ids),
+                         "score": np.concatenate(near_scores)})
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str = "vec_id",

@@ -7,13 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, shards, simhash, token_store, tokens
 from ledgerlens.llm.decontaminate import find_contamination
-from ledgerlens.llm.neighbours import nearest
+from ledgerlens.llm.neighbours import _best, nearest
 from ledgerlens.llm.pseudonyms import pseudonymise
 from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.toxicity import score_toxicity
@@ -221,6 +222,16 @@ def test_neighbours_are_complete_in_small_tables(spark):
     assert (got[got["rank"] == 11]["score"] == -1).all()
 
 
+def test_tied_neighbours_are_the_ones_with_smaller_ids():
+    vectors = np.random.default_rng(4).integers(0, 2, (400, 12)).astype(float)
+    vectors[:, 0] = 1
+    rows = pd.DataFrame({"id": np.arange(400), "vector": list(vectors), "asks": False})
+    got = _best(pd.concat([rows, rows[:50].assign(asks=True)]), 5)
+    for query, found in got.groupby("query_id"):
+        others = [i for i in np.argsort(-(vectors @ vectors[query]), kind="stable") if i != query]
+        assert found["vec_id"].tolist() == others[:5]
+
+
 @pytest.mark.parametrize("scorer,mark", [(score_quality, " | "), (score_toxicity, " grumble ")])
 def test_classifiers_on_held_out_rows(spark, scorer, mark):
     texts = [prose(60) if i % 3 else prose(20) + mark + prose(10) + mark + prose(10) + mark + prose(9) for i in range(900)]
