@@ -20,25 +20,41 @@ from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.session import run_folder
 
 
+# A number of its own for every row: ids can be missing or repeated, and decide about no other row.
+KEY = "row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``KEY``, stored so that every use sees the same numbers."""
+    path = run_folder(spark, "keyed")
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, taught by the folder's labels, doesn't reject."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    scores = score_quality(docs, labels.filter(Q.fold(5) != 0))
-    rejected = scores.filter(F.col("score") < Q.QUALITY_CUT).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(spark, docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").filter(Q.fold(5) != 0)
+    scores = score_quality(rows, labels.join(rows.select("doc_id", KEY), "doc_id"), id_col=KEY)
+    rejected = scores.filter(F.col("score") < Q.QUALITY_CUT).select(KEY)
+    return rows.join(rejected, KEY, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs, shingle_words=3).filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
+    rows = _keyed(spark, docs)
+    groups = near_duplicates(rows, id_col=KEY, shingle_words=3).join(rows.select("doc_id", KEY), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{KEY}")
+    copies = rows.select(KEY).join(kept, KEY, "left_anti")
+    return rows.join(copies, KEY, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no window of ten words with a benchmark item."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = find_contamination(docs, benchmark).filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows, benchmark = _keyed(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = find_contamination(rows, benchmark, id_col=KEY).filter("n_hit > 0").select(KEY)
+    return rows.join(leaks, KEY, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import packing, shards, simhash, token_store, tokens
 from ledgerlens.llm.decontaminate import find_contamination
 from ledgerlens.llm.neighbours import _best, nearest
@@ -243,3 +244,22 @@ def test_classifiers_on_held_out_rows(spark, scorer, mark):
     assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in held]) > 0.95
     empty = scorer(docs, taught.filter("y = 0"), label_col="y")
     assert empty.select("score").distinct().count() == 1
+
+
+def test_pipeline_filters_judge_rows_without_or_with_shared_ids(spark, scratch):
+    item, clean, other = prose(30), prose(60), prose(60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    leaks = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, other)], DOCS)
+    kept = corpus_pipeline.drop_benchmark_passages(spark, leaks, scratch).collect()
+    assert {tuple(r) for r in kept} == {(1, clean), (None, other)} and len(kept) == 2
+    copies = spark.createDataFrame([(None, clean), (7, clean), (3, clean), (7, other), (None, item), (None, item)], DOCS)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, copies, scratch).collect()
+    assert {tuple(r) for r in kept} == {(3, clean), (7, other), (None, item)} and len(kept) == 3
+
+    marked = [prose(60) if i % 3 else prose(20) + " | " + prose(10) + " | " + prose(10) + " | " + prose(9) for i in range(900)]
+    (spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(900)], "doc_id long, quality int")
+     .write.parquet(f"{scratch}/labels.parquet"))
+    unnamed = [(None, text) for text in marked[:30]]
+    kept = corpus_pipeline.keep_good_quality(spark, spark.createDataFrame(list(enumerate(marked)) + unnamed, DOCS), scratch).collect()
+    twins = {r["text"] for r in kept if r["doc_id"] is None}
+    assert twins == {r["text"] for r in kept if r["doc_id"] is not None and r["doc_id"] < 30} and 0 < len(twins) < 30
