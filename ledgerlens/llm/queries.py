@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import packing, shards, token_store
+from ledgerlens.llm.chosen_paths import link_similar
 from ledgerlens.llm.decontaminate import find_contamination
 from ledgerlens.llm.neighbours import nearest
 from ledgerlens.llm.pseudonyms import pseudonymise
@@ -20,6 +21,7 @@ from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.tokens import read_tokenizer
 from ledgerlens.llm.toxicity import score_toxicity
 from ledgerlens.llm.url_filter import Rule, judge_urls
+from ledgerlens.llm.whitening import whiten
 from ledgerlens.session import run_folder
 
 URL_RULES = (Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
@@ -118,3 +120,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), PACKING_END_ID,
                                   SEQUENCE_TOKENS, content=F.crc32("ids")).select(
         "doc_id", "piece", "start", F.col("length").cast("long"), F.col("content").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first four whitened components, and how well the components describe all vectors."""
+    rows = whiten(_table(spark, folder, "embeddings"))
+    return rows.select("vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained",
+                       "identity_error")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's set of three-word shingles and the smallest doc_id it is linked with, at 85% similarity."""
+    return link_similar(_table(spark, folder, "documents"), shingle_words=3, percent=85)
