@@ -89,7 +89,8 @@ def _digest(shingles: np.ndarray) -> bytes:
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minwise tokens of a set, and a sketch with one bit for each of many more."""
     _, many, few = _constants()
-    tokens, bits = np.full(TOKENS, np.iinfo(np.uint64).max), np.full(SKETCH_BITS, np.iinfo(np.uint32).max)
+    tokens = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    bits = np.full(SKETCH_BITS, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(shingles), COLUMNS_AT_ONCE):
         part = shingles[at:at + COLUMNS_AT_ONCE]
         np.minimum(tokens, (part * many[:, None]).min(axis=1), out=tokens)

@@ -226,14 +226,15 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per run of equal sequences: the digest of its ids, which pass by one after another."""
     name, digest = None, None
     for batch in batches:
-        for sequence, ids in batch.groupby("sequence", sort=False)["conv_id"]:
-            if sequence != name:
-                if name is not None:
-                    yield pd.DataFrame({"sequence": [name], "ends_sha256": [digest.hexdigest()]})
-                name, digest = sequence, hashlib.sha256()
-            else:
-                digest.update(b",")
-            digest.update(",".join(map(str, ids)).encode())
+        done = []
+        for sequence, conv_id in zip(batch["sequence"], batch["conv_id"]):
+            if sequence == name:
+                digest.update(b",%d" % conv_id)
+                continue
+            if name is not None:
+                done.append((name, digest.hexdigest()))
+            name, digest = sequence, hashlib.sha256(b"%d" % conv_id)
+        yield pd.DataFrame(done, columns=["sequence", "ends_sha256"])
     if name is not None:
         yield pd.DataFrame({"sequence": [name], "ends_sha256": [digest.hexdigest()]})
 

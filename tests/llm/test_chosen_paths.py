@@ -61,6 +61,17 @@ def test_components_equal_brute_force(spark, monkeypatch, node_size):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == brute_force(texts, 3, 85)
 
 
+def test_sketches_estimate_similarity():
+    hashes = RNG.integers(0, 1 << 63, 4000, np.uint64)
+    for shared in (0, 200, 340, 400):
+        a, b = hashes[:400], hashes[400 - shared:800 - shared]
+        one, two = (chosen_paths.signature(s) for s in (a, b))
+        sketches, sizes = np.array([one[1], two[1]]).view(np.uint64), np.array([400, 400])
+        estimate = chosen_paths.similar(sketches, sizes, np.array([0]), 1)[0, 1]
+        assert abs(estimate - shared / (800 - shared)) < 0.2
+        assert abs((one[0] == two[0]).mean() - shared / (800 - shared)) < 0.3
+
+
 def test_no_documents_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert link_similar(spark.createDataFrame([], schema)).count() == 0
