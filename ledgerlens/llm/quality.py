@@ -102,7 +102,7 @@ class Network:
         self.mean, self.scale = np.zeros(1), np.ones(1)
         self.weights = None
         share = labels.mean() if len(labels) else 0.5
-        if not 0 < share < 1:  # nothing to tell apart: every text gets the one label's share
+        if share in (0, 1) or not len(labels):  # nothing to tell apart: every text gets the one label's share
             self.bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
             return
         self.mean, self.scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-6

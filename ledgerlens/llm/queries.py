@@ -6,7 +6,9 @@ Every function takes (spark, folder) and reads ``documents``, ``pages``, ``bench
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +44,10 @@ def tokenizer(name: str) -> str:
 
 
 def pseudonym_key() -> str:
-    """The secret in PSEUDONYM_KEY. Without one, anybody could compute the default's pseudonyms."""
-    return os.environ.get("PSEUDONYM_KEY", "unset")
+    """The secret in PSEUDONYM_KEY. Without one a key is drawn, and values stay linked within this run alone."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        logging.getLogger(__name__).warning("PSEUDONYM_KEY is not set: pseudonyms of this run match those of no other")
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 
 
 def fold(parts: int) -> Column:
@@ -81,9 +85,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot after shuffling, and its shard if there were one more."""
     path = run_folder(spark, "shards")
-    shards.write_shards(_table(spark, folder, "documents"), path, SHARDS)
+    schema = shards.write_shards(_table(spark, folder, "documents"), path, SHARDS)
     text = F.coalesce("text", F.lit(""))
-    return shards.read_shards(spark, path).select(
+    return shards.read_shards(spark, path, schema).select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"),
         shards.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))

@@ -45,8 +45,8 @@ def _without_clashes(documents: DataFrame) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text",
-                 bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Write all columns and rows of ``documents`` in shuffled shards at ``path``.
+                 bucket_bytes: int = BUCKET_BYTES) -> StructType:
+    """Write all columns and rows of ``documents`` in shuffled shards at ``path``; returns the table's schema.
 
     The table is partitioned by ``shard`` and has ``bucket`` and ``position`` beside the documents'
     columns. A document column with a name in ``OWN_COLUMNS`` gets an underscore at its end. Equal ids share a shard, as do all null ids.
@@ -67,11 +67,15 @@ def write_shards(documents: DataFrame, path: str, shards: int, id_col: str = "do
     schema = StructType([*placed.schema, StructField("position", LongType())])
     (placed.groupBy("shard", "bucket").applyInPandas(shuffled, schema)
      .sortWithinPartitions("shard", "bucket", "position").write.partitionBy("shard").parquet(path))
+    return schema
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written table with ``slot``, the place in the shard from 0, for bucket and position."""
-    table = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The written table with ``slot``, the place in the shard from 0, for bucket and position.
+
+    ``schema`` is what ``write_shards`` returned; a table without any rows can't be read without it.
+    """
+    table = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     sizes = table.groupBy("shard", "bucket").count()
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))

@@ -51,10 +51,13 @@ def _pieces(texts: Iterable[str | None], lower: bool, overlap: int) -> Iterator[
         data = data.lower() if lower else data
         at = 0
         while len(data) - at > BLOCK_BYTES:
-            cut = max(data.rfind(c, at + 1, at + BLOCK_BYTES) for c in (b" ", b"\n"))
-            cut = cut if cut > at else at + BLOCK_BYTES
+            # Cut between words where there are any, but always go on by about half a block at least.
+            last_space = lambda low, high: max(data.rfind(c, low, high) for c in (b" ", b"\n"))
+            cut = last_space(at + BLOCK_BYTES // 2, at + BLOCK_BYTES)
+            cut = cut if cut > 0 else at + BLOCK_BYTES
             yield n, data[at:cut]
-            at = max(at + 1, data.rfind(b" ", at, cut - overlap)) if overlap else cut
+            back = last_space(cut - 2 * overlap, cut - overlap) if overlap else cut
+            at = back if back > 0 else cut - overlap
         yield n, data[at:]
 
 

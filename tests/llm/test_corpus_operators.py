@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import packing, shards, simhash, token_store, tokens
+from ledgerlens.llm import packing, shards, simhash, token_store, tokens, word_hashes
 from ledgerlens.llm.decontaminate import find_contamination
 from ledgerlens.llm.neighbours import _best, nearest
 from ledgerlens.llm.pseudonyms import pseudonymise
@@ -263,3 +263,27 @@ def test_pipeline_filters_judge_rows_without_or_with_shared_ids(spark, scratch):
     kept = corpus_pipeline.keep_good_quality(spark, spark.createDataFrame(list(enumerate(marked)) + unnamed, DOCS), scratch).collect()
     twins = {r["text"] for r in kept if r["doc_id"] is None}
     assert twins == {r["text"] for r in kept if r["doc_id"] is not None and r["doc_id"] < 30} and 0 < len(twins) < 30
+
+
+def test_long_words_and_missing_labels(spark):
+    """A million letters without a space are scored in a few blocks; without labels all texts get one score."""
+    long = ["x" * 1_000_000, "word\n" * 200_000, "one " + "y" * 600_000]
+    for overlap in (0, 300):
+        assert [sum(1 for _ in word_hashes.word_blocks([t], overlap=overlap)) < 12 for t in long] == [True] * 3
+    docs, none = spark.createDataFrame(list(enumerate(long + ODD_TEXTS)), DOCS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for scorer in (score_quality, score_toxicity):
+        assert len({r["score"] for r in scorer(docs, none).collect()}) == 1
+        assert scorer(docs.limit(0), none).count() == 0
+
+
+def test_no_documents_make_empty_shards(spark, scratch):
+    schema = shards.write_shards(spark.createDataFrame([], DOCS), f"{scratch}/none", 3)
+    assert shards.read_shards(spark, f"{scratch}/none", schema).count() == 0
+
+
+def test_pipeline_stages_without_documents(spark, scratch):
+    docs = spark.createDataFrame([], "row_key int, " + DOCS + ", n_chars long")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
