@@ -8,6 +8,7 @@ at most. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,44 +18,56 @@ from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.pseudonyms import pseudonymise
 from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.simhash import near_duplicates
-from ledgerlens.session import run_folder
+from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.session import materialize, run_folder
 
 
-# A number of its own for every row: ids can be missing or repeated, and decide about no other row.
-KEY = "row_key"
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells rows apart, and its name: ids can be missing or repeated.
 
+    Rows of files are named by file and place, which stay the same however often they are read.
+    Other rows are numbered and stored.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    try:
+        file = F.hex(F.xxhash64("_metadata.file_path"))
+        return docs.select("*", F.concat_ws("-", file, "_metadata.row_index").alias(key)), key
+    except AnalysisException:
+        path = run_folder(docs.sparkSession, "keyed")
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+        return docs.sparkSession.read.parquet(path), key
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``KEY``, stored so that every use sees the same numbers."""
-    path = run_folder(spark, "keyed")
-    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+
+def _without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``rows`` but those named in ``dropped``; texts aren't shuffled unless very many are dropped."""
+    dropped = materialize(dropped.select(key))
+    return rows.join(broadcast_if_small(dropped, dropped.count()), key, "left_anti").drop(key)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, taught by the folder's labels, doesn't reject."""
-    rows = _keyed(spark, docs)
+    rows, key = _keyed(docs)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").filter(Q.fold(5) != 0)
-    scores = score_quality(rows, labels.join(rows.select("doc_id", KEY), "doc_id"), id_col=KEY)
-    rejected = scores.filter(F.col("score") < Q.QUALITY_CUT).select(KEY)
-    return rows.join(rejected, KEY, "left_anti").select(docs.columns)
+    scores = score_quality(rows, labels.join(rows.select("doc_id", key), "doc_id"), id_col=key)
+    return _without(rows, scores.filter(F.col("score") < Q.QUALITY_CUT), key)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
-    rows = _keyed(spark, docs)
-    groups = near_duplicates(rows, id_col=KEY, shingle_words=3).join(rows.select("doc_id", KEY), KEY)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{KEY}")
-    copies = rows.select(KEY).join(kept, KEY, "left_anti")
-    return rows.join(copies, KEY, "left_anti").select(docs.columns)
+    rows, key = _keyed(docs)
+    groups = materialize(near_duplicates(rows, id_col=key, shingle_words=3).join(rows.select("doc_id", key), key))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return _without(rows, groups.join(kept, key, "left_anti"), key)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no window of ten words with a benchmark item."""
-    rows, benchmark = _keyed(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = find_contamination(rows, benchmark, id_col=KEY).filter("n_hit > 0").select(KEY)
-    return rows.join(leaks, KEY, "left_anti").select(docs.columns)
+    rows, key = _keyed(docs)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(rows, find_contamination(rows, benchmark, id_col=key).filter("n_hit > 0"), key)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
