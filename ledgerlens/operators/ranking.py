@@ -20,16 +20,19 @@ _POS_BITS = 33
 
 
 def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
-                group_cols: list[str] | None = None, keep_index: str | None = None) -> DataFrame:
+                group_cols: list[str] | None = None, keep_index: str | None = None,
+                least: dict[str, Column] | None = None) -> DataFrame:
     """Add ``<name>_before`` columns: the sum of each value over earlier rows of the group.
 
+    For the values in ``least`` it is their minimum instead, null on a group's first row.
     ``order`` must be a total order within each group (end it with a unique key)
     so the result does not depend on partitioning.
     """
-    group_cols = list(group_cols or [])
+    group_cols, least = list(group_cols or []), least or {}
     full_order = [F.col(g).asc() for g in group_cols] + list(order)
+    combine = {**{n: F.sum for n in values}, **{n: F.min for n in least}}
     staged = df
-    for name, expr in values.items():
+    for name, expr in {**values, **least}.items():
         staged = staged.withColumn(f"_v_{name}", expr)
     sorted_df = (
         staged.repartitionByRange(*full_order)
@@ -40,7 +43,7 @@ def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
     sorted_df = materialize(sorted_df)
     slice_keys = ["_part"] + group_cols
     totals = sorted_df.groupBy(*slice_keys).agg(
-        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values]
+        *[total(f"_v_{n}").alias(f"_t_{n}") for n, total in combine.items()]
     )
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
@@ -48,6 +51,7 @@ def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
     offsets = totals.select(
         *slice_keys,
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values],
+        *[F.min(f"_t_{n}").over(earlier).alias(f"_o_{n}") for n in least],
     )
     within = Window.partitionBy(*slice_keys).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1
@@ -61,6 +65,8 @@ def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
             f"{n}_before",
             F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0)),
         )
+    for n in least:
+        out = out.withColumn(f"{n}_before", F.least(f"_o_{n}", F.min(f"_v_{n}").over(within)))
     drop = [c for c in out.columns if c.startswith(("_v_", "_t_", "_o_"))] + ["_part"]
     if keep_index:
         out = out.withColumnRenamed("_pos", keep_index)

@@ -21,8 +21,11 @@ from ledgerlens.operators import keys as K
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import model as M
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators import review as R
 from ledgerlens.operators import scoring as SC
 from ledgerlens.operators import windows as W
+from ledgerlens.operators.holding import holding_time
+from ledgerlens.operators.network import network_risk
 from ledgerlens.operators.quantiles import approx_quantiles
 from ledgerlens.operators.scaling import capped_columns, fit_caps, fit_caps_approx, Manifest
 from ledgerlens.plans import jobs
@@ -160,6 +163,17 @@ def hub_counterparty_share(spark: SparkSession, base: str) -> DataFrame:
     return Q.hub_counterparty_share(legs, p.stage("hubs", Q.busiest_accounts(legs, HUBS)))
 
 
+def money_holding_time(spark: SparkSession, base: str) -> DataFrame:
+    """How long every account keeps incoming money, and how much of it is paid on within a day."""
+    return holding_time(_pipe(spark, base, False, False).legs)
+
+
+def alert_network_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's closeness to alerted accounts in the network of transfers."""
+    p = _pipe(spark, base, True, False)
+    return network_risk(p.dated, p.positives)
+
+
 def ledger_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     """Per ledger day: legs, distinct accounts and clipped money paid out, to spot gaps and bursts."""
     return Q.daily_volume(_pipe(spark, base, False, False).legs)
@@ -301,6 +315,13 @@ def raw_training_features(spark: SparkSession, base: str) -> DataFrame:
     return _pipe(spark, base, True, False).raw_training_features()
 
 
+def feature_review(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature: how well it alone tells labels apart, and how far accounts to score differ from training rows."""
+    p = _pipe(spark, base)
+    feats = p.stage("reviewed", p.features((W.TRAIN, W.PREDICT)))
+    return R.feature_review(p.raw_training_features(feats), p.raw_prediction_features(feats), p.feature_cols)
+
+
 def window_features_by_width(spark: SparkSession, base: str) -> DataFrame:
     """All raw features of every training key over 30, 60 and 90 days, to compare look-back widths.
 

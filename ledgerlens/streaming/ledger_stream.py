@@ -9,6 +9,9 @@
   partition, so the log stays exactly-once; ``read_keyed_table`` merges it on
   read by taking each key's latest version.
 
+* ``start_screening`` appends every dealing with an alerted account to a table, exactly
+  once like legs.
+
 Dates are calendar dates here, and amounts are not clipped, because neither
 the ledger's first day nor its amount cap is known while rows arrive. Late
 rows of any age are accepted: aggregates are kept for all history, so no
@@ -23,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions import text as T
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.keys import bin_entropy_from_counts
 from ledgerlens.operators.ledger import all_legs
-from ledgerlens.session import run_folder
-from ledgerlens.sources.tables import ALERT_COLUMNS, TRANSACTION_COLUMNS, table_path
+from ledgerlens.session import materialize, run_folder
+from ledgerlens.sources.tables import ALERT_COLUMNS, TRANSACTION_COLUMNS, read_alerts, table_path
 
 STREAM_LEG_COLUMNS = [
     "acct", "counterparty", "txn_date", "txn_amt", "amt_in", "amt_out",
@@ -89,6 +93,24 @@ def start_legs(rows: DataFrame, out_path: str, checkpoint: str, available_now: b
     return writer.start(out_path)
 
 
+def dealings_with_alerted(legs: DataFrame, alerted: DataFrame) -> DataFrame:
+    """Legs whose counterparty is in ``alerted`` (acct, first_alert_date), on or after its first alert date."""
+    known = alerted.select(F.col("acct").alias("counterparty"), "first_alert_date")
+    days = F.datediff("txn_date", "first_alert_date")
+    return (legs.join(known, "counterparty").where(days >= 0)
+            .select("acct", "counterparty", "txn_date", "amt_in", "amt_out", "channel_type", "first_alert_date",
+                    days.alias("days_since_alert")))
+
+
+def start_screening(rows: DataFrame, alerted: DataFrame, out_path: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append arriving rows' dealings with ``alerted`` accounts to the Parquet table at ``out_path``."""
+    hits = dealings_with_alerted(stream_legs(rows), alerted)
+    writer = hits.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(out_path)
+
+
 def _change_log_writer(table_path_: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -184,6 +206,15 @@ def run_legs(spark: SparkSession, source: str, out: str, max_files_per_trigger:
     return spark.read.parquet(f"{out}/legs")
 
 
+def run_screening(spark: SparkSession, source: str, alerts: str, out: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Screen what has arrived at ``source``; ``alerts`` is read whole beforehand."""
+    alerted = materialize(alert_aggregate(read_alerts(spark, alerts)).select("acct", "first_alert_date"))
+    rows = read_stream(spark, source, TRANSACTION_COLUMNS, max_files_per_trigger)
+    _run(start_screening(rows, broadcast_if_small(alerted, alerted.count()), f"{out}/dealings", f"{out}/_checkpoint_dealings"))
+    return spark.read.parquet(f"{out}/dealings")
+
+
 def run_last_activity(spark: SparkSession, source: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     legs = stream_legs(read_stream(spark, source, TRANSACTION_COLUMNS, max_files_per_trigger))
@@ -213,6 +244,12 @@ def streaming_ledger_legs_query(spark: SparkSession, base: str) -> DataFrame:
     return run_legs(spark, table_path(base, "acct_transaction"), run_folder(spark, "stream_legs"))
 
 
+def alerted_party_screening_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every dealing with an alerted account on or after its first alert date, appended from a stream."""
+    return run_screening(spark, table_path(base, "acct_transaction"), table_path(base, "acct_alert"),
+                         run_folder(spark, "stream_screening"))
+
+
 def streaming_last_activity_query(spark: SparkSession, base: str) -> DataFrame:
     """Last transfer date and leg count per account, upserted from a stream."""
     return run_last_activity(spark, table_path(base, "acct_transaction"), run_folder(spark, "stream_last"))

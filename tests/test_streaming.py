@@ -74,3 +74,28 @@ def test_activity_table_from_stream_equals_batch(spark, data_dir, scratch):
     assert (got.tx_cnt == exp.tx_cnt).all() and (got.uniq_ctp == exp.uniq_ctp).all()
     pd.testing.assert_series_equal(got.amt_abs_std, exp.amt_abs_std, rtol=1e-9, atol=1e-9)
     pd.testing.assert_series_equal(got.bin5_entropy, exp.bin5_entropy, rtol=1e-9, atol=1e-12)
+
+
+def test_screening_reports_each_dealing_once(spark, scratch):
+    """Made-up accounts: a dealing counts from the first alert date on, also when its row arrives late or after a stop."""
+    columns = list(ST.TRANSACTION_COLUMNS)
+    rows = [(" bad", "a", "2024-01-05", 10.0), ("a", "bad\t", "2024-01-03", 20.0), ("a", "bad", "20240104", None), ("a", "bad", "2024-01-04", 5.0),
+            ("a", "bad", "2024-01-04", 5.0), ("bad", "bad", "2024-02-01", 1.0), ("a", "BAD", "2024-02-01", 1.0), ("a", "b", "2024-02-01", 2.0), ("bad", "a", None, 3.0)]
+    table = [{"from_acct": a, "to_acct": b, "txn_date_raw": d, "txn_amt": m} for a, b, d, m in rows]
+    frame = pd.DataFrame(table, columns=columns)
+    schema = ", ".join(f"{c} {t}" for c, t in ST.TRANSACTION_COLUMNS.items())
+    write = lambda part, name: spark.createDataFrame(
+        [tuple(None if pd.isna(v) else v for v in r) for r in part.itertuples(index=False)], schema).coalesce(1).write.parquet(f"{scratch}/{name}")
+    spark.createDataFrame([("bad ", "2024-01-09"), ("bad", "2024-01-04"), ("bad", "2024-01-04"), (None, "2024-01-01")], "acct string, event_date_raw string") \
+        .withColumn("event_date", F.lit(None).cast("int")).write.parquet(f"{scratch}/alerts")
+
+    os.makedirs(f"{scratch}/source")
+    for n, part in enumerate([frame[:4], frame[4:]]):
+        write(part, f"part{n}")
+        for name in os.listdir(f"{scratch}/part{n}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/part{n}/{name}", f"{scratch}/source/{n}-{name}")
+        got = ST.run_screening(spark, f"{scratch}/source", f"{scratch}/alerts", f"{scratch}/out", max_files_per_trigger=1)
+    hits = sorted((r["acct"], str(r["txn_date"]), r["days_since_alert"], r["amt_in"] or 0, r["amt_out"] or 0) for r in got.collect())
+    assert hits == [("a", "2024-01-04", 0, 0, 0), ("a", "2024-01-04", 0, 0, 5), ("a", "2024-01-04", 0, 0, 5), ("a", "2024-01-05", 1, 10, 0),
+                    ("bad", "2024-02-01", 28, 0, 1), ("bad", "2024-02-01", 28, 1, 0)]
