@@ -22,7 +22,8 @@ ROUNDS = 8
 # Two centuries of days, 1900-01-01 to 2099-12-31: 73,049 = 17 x 4,297.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# An address is looked for only where its characters begin, so long runs of marks are read once.
+EMAIL = r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CREDENTIAL = r"""(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?["']?[A-Za-z0-9_/+-]{8,}"""
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d(?!\d)"
@@ -38,6 +39,16 @@ PRIVATE = rf"(?<![A-Za-z0-9])(?:{OTHERS}|{NUMBERS}|{PHONE_ABROAD})"
 # Digits in the groups of a printed card number.
 CARD_GROUPS = r"1[3-9]|4-4-4-4|4-6-5|4-6-4|4-4-5|4-3-3-3|4-4-4-4-3|6-13"
 CARD = r"(?<![0-9A-Za-z])\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])"
+# First digits and lengths that card issuers use: Visa, Mastercard, American Express, Diners Club,
+# Discover, JCB, UnionPay and Maestro. Other numbers pass the Luhn sum by chance, one in ten.
+ISSUED = "|".join([
+    r"4\d{12}(?:\d{3}){0,2}", r"5[1-5]\d{14}", r"(?:222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}", r"3[47]\d{13}",
+    r"3(?:0[0-5]|[689]\d)\d{11}", r"6(?:011|5\d\d|4[4-9]\d)\d{12}", r"35(?:2[89]|[3-8]\d)\d{12}", r"62\d{14,17}",
+    r"(?:5018|5020|5038|5893|6304|6759|676[1-3])\d{9,15}"])
+# Digits at a card's start that name its issuer.
+ISSUER_DIGITS = 4
+# Numbers that one card can be printed in.
+MOST_GROUPS = 5
 
 
 def permute(values: Column, radices: Column, key: str) -> Column:
@@ -91,6 +102,16 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d.cast("int"))
 
 
+def _is_card(number: Column) -> Column:
+    """True for digits of a known issuer whose Luhn sum is right."""
+    return number.rlike(f"^(?:{ISSUED})$") & (_luhn_sum(_digits(number)) % 10 == 0)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _piece(text: Column, private: bool) -> Column:
     return F.struct(text.alias("text"), F.lit(private).alias("private"))
 
@@ -105,48 +126,63 @@ def _alternating(text: Column, pattern: str, pieces: Callable[[Column], Column])
 def _numbers(text: Column) -> Column:
     """Pieces of a match of ``NUMBERS``: card numbers in their usual groups, and what lies between them.
 
-    If there are none, the numbers are joined to as many as 19 digits, for cards in other groups.
+    If there are none, the numbers are joined to as many as 19 digits, for cards in other groups. Of two possible
+    cards that share numbers the first one counts.
     """
-    groups = F.regexp_extract_all(text, F.lit(r"([ -]?\d+)"), 1)
     none = F.slice(F.array(_piece(text, False)), 1, 0)
 
-    def step(state: Column, at: Column) -> Column:
-        def card_of(size: Column) -> Column:
-            window = F.transform(F.slice(groups, at, size), lambda g: F.regexp_replace(g, "[ -]", ""))
+    def card_size(groups: Column, at: Column) -> Column:
+        """How many numbers from ``at`` (from 0) make a card; 0 if they don't."""
+        def fits(size: Column) -> Column:
+            window = F.transform(F.slice(groups, at + 1, size), lambda g: F.regexp_replace(g, "[ -]", ""))
             shape = F.array_join(F.transform(window, lambda g: F.length(g).cast("string")), "-")
-            return shape.rlike(f"^(?:{CARD_GROUPS})$") & (_luhn_sum(_digits(F.array_join(window, ""))) % 10 == 0)
+            return shape.rlike(f"^(?:{CARD_GROUPS})$") & _is_card(F.array_join(window, ""))
+
+        sizes = F.sequence(F.lit(1), F.least(F.lit(MOST_GROUPS), F.size(groups) - at))
+        return F.coalesce(F.get(F.filter(sizes, fits), F.lit(0)), F.lit(0))
+
+    def of_groups(groups: Column) -> Column:
+        back = F.array(*[F.lit(n) for n in range(1, MOST_GROUPS)])
+
+        def covering(sizes: Column, at: Column, also: Callable[[Column], Column]) -> Column:
+            """Whether a card that began up to four numbers before reaches the number ``at``."""
+            reaches = lambda n: (at >= n) & (F.get(sizes, F.greatest(at - n, F.lit(0))) > n)
+            return F.exists(back, lambda n: reaches(n) & also(at - n))
+
+        def starts(sizes: Column) -> Column:
+            """Sizes of the cards that count: those no other card reaches, but for one that is itself reached."""
+            alone = lambda at: ~covering(sizes, at, lambda _: F.lit(True))
+            return F.transform(sizes, lambda size, at: F.when(covering(sizes, at, alone), 0).otherwise(size))
+
+        def pieces(sizes: Column) -> Column:
+            def piece(group: Column, at: Column) -> Column:
+                lead = F.regexp_extract(group, "^[ -]?", 0)
+                card = F.substr(F.array_join(F.slice(groups, at + 1, F.get(sizes, at)), ""), F.length(lead) + 1)
+                return (F.when(F.get(sizes, at) > 0, F.array(_piece(lead, False), _piece(card, True)))
+                        .when(covering(sizes, at, lambda _: F.lit(True)), none).otherwise(F.array(_piece(group, False))))
 
-        def extended(size: Column) -> Column:
-            group = F.get(groups, at - 1)
-            lead = F.regexp_extract(group, "^[ -]?", 0)
-            card = F.substr(F.array_join(F.slice(groups, at, size), ""), F.length(lead) + 1)
-            return F.struct(
-                F.concat(state["pieces"], F.when(size.isNull(), F.array(_piece(group, False))).otherwise(
-                    F.array(_piece(lead, False), _piece(card, True)))).alias("pieces"),
-                (at + F.coalesce(size, F.lit(1))).alias("next"))
+            return F.flatten(F.transform(groups, piece))
 
-        sizes = F.filter(F.sequence(F.lit(1), F.least(F.lit(5), F.size(groups) - at + 1)), card_of)
-        return F.when(at < state["next"], state).otherwise(F.transform(F.array(F.get(sizes, F.lit(0))), extended)[0])
+        return _let(_let(F.transform(groups, lambda _, at: card_size(groups, at)), starts), pieces)
 
-    start = F.struct(none.alias("pieces"), F.lit(1).alias("next"))
-    usual = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step)["pieces"]
-    return F.transform(F.array(usual), lambda found: F.when(F.exists(found, lambda p: p["private"]), found).otherwise(
-        _alternating(text, CARD, lambda card: F.array(_piece(card, True)))))[0]
+    usual = _let(F.regexp_extract_all(text, F.lit(r"([ -]?\d+)"), 1), of_groups)
+    return _let(usual, lambda found: F.when(F.exists(found, lambda p: p["private"]), found).otherwise(
+        _alternating(text, CARD, lambda card: F.array(_piece(card, True)))))
 
 
 def _card(text: Column, key: str) -> Column:
-    """The issuer digit stays, the digits after it are permuted and the check digit is made right."""
+    """The digits that name the issuer stay, those after them are permuted and the check digit is made right."""
     digits = _digits(text)
 
     def changed(body: Column) -> Column:
-        open_end = F.concat(F.slice(digits, 1, 1).cast("array<bigint>"), body, F.array(F.lit(0).cast("long")))
+        open_end = F.concat(F.slice(digits, 1, ISSUER_DIGITS).cast("array<bigint>"), body, F.array(F.lit(0).cast("long")))
         check = (10 - _luhn_sum(open_end) % 10) % 10
         return _refilled(text, F.concat(F.slice(open_end, F.lit(1), F.size(open_end) - 1),
                                         F.array(check.cast("long"))))
 
-    body = F.slice(digits, F.lit(2), F.size(digits) - 2)
-    moved = F.transform(F.array(permute(body, F.transform(body, lambda _: F.lit(10)), f"{key}card")), changed)[0]
-    return F.when(_luhn_sum(digits) % 10 == 0, moved).otherwise(text)
+    body = F.slice(digits, F.lit(ISSUER_DIGITS + 1), F.size(digits) - ISSUER_DIGITS - 1)
+    moved = _let(permute(body, F.transform(body, lambda _: F.lit(10)), f"{key}card"), changed)
+    return F.when(_is_card(F.regexp_replace(text, "[ -]", "")), moved).otherwise(text)
 
 
 def _phone(text: Column, key: str) -> Column:

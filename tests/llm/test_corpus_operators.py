@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -175,6 +176,19 @@ def test_cards_beside_other_numbers(spark):
     assert got[9][0].replace(" ", "") == new and got[10][0].endswith(" 4") and got[11][0] == texts[11]
 
 
+def test_ordinary_numbers_stay_and_long_texts_take_seconds(spark):
+    # Made-up numbers; one test card number stands among them.
+    years = "Sales by year: " + " ".join(str(y) for y in range(2001, 2021))
+    counts, numbers = " ".join(str(n) for n in range(1000, 1500)), " ".join(str(n * 7919 % 9973) for n in range(100_000))
+    texts = [years, counts, f"{numbers} 4111 1111 1111 1111 {numbers}", "-" * 1_000_000, "a-" * 300_000 + "@"]
+    begun = time.monotonic()
+    rows = pseudonymise(spark.createDataFrame(list(enumerate(texts)), DOCS), "key", count_col="n").orderBy("doc_id").collect()
+    assert time.monotonic() - begun < 60
+    assert [r["text"] for r in rows[:2] + rows[3:]] == texts[:2] + texts[3:]
+    # Of 200,000 random numbers, few begin four that could be a card.
+    assert 1 <= rows[2]["n"] < 2000 and "4111 1111 1111 1111" not in rows[2]["text"]
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("org/", "allow"), Rule("a.org/x/", "block")]
     urls = [f"http://w{i}.org/good{i}" for i in range(60)] + [f"http://a.org/x/spam{i}" for i in range(60)]
