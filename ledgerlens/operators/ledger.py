@@ -105,9 +105,9 @@ def channel_vocabulary(tx: DataFrame) -> list[str]:
     return sorted({r["v"] for r in rows} | {CHANNEL_UNKNOWN})
 
 
-def fit_ledger(tx: DataFrame, params: Params = DEFAULT) -> LedgerState:
-    """Compute the ledger's date scale, amount cap and channel vocabulary."""
-    kind, origin = date_kind_and_origin(tx, "txn_date_raw", "txn_date")
+def fit_ledger(tx: DataFrame, params: Params = DEFAULT, dates: LedgerState | None = None) -> LedgerState:
+    """Compute the ledger's date scale, unless ``dates`` has it, its amount cap and channel vocabulary."""
+    kind, origin = (dates.date_kind, dates.origin) if dates else date_kind_and_origin(tx, "txn_date_raw", "txn_date")
     cap, n = amount_cap(tx, params.amount_cap_q)
     return LedgerState(kind, origin, cap, n, channel_vocabulary(tx))
 

@@ -10,6 +10,7 @@ raw text.
 
 from __future__ import annotations
 
+import dataclasses
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,12 @@ class FeaturePipeline:
     # Ingest -------------------------------------------------------------
     @cached_property
     def state(self) -> L.LedgerState:
-        return self._state or L.fit_ledger(self.tx, self.params)
+        return self._state or L.fit_ledger(self.tx, self.params, self.dates)
+
+    @cached_property
+    def dates(self) -> L.LedgerState:
+        """What the ledger fixes for days alone; neither the amount cap nor the channels are computed."""
+        return self._state or L.LedgerState(*L.date_kind_and_origin(self.tx, "txn_date_raw", "txn_date"), None, 0)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -67,24 +73,20 @@ class FeaturePipeline:
 
     @cached_property
     def dated(self) -> DataFrame:
-        """Cleaned transfers for what reads accounts and days alone.
-
-        Amounts aren't clipped, so neither the amount cap nor the channels have to be computed.
-        """
-        kind, origin = L.date_kind_and_origin(self.tx, "txn_date_raw", "txn_date")
-        return L.clean_transactions(spread(self.tx), L.LedgerState(kind, origin, None, 0))
+        """Cleaned transfers for what reads accounts and days alone; amounts aren't clipped."""
+        return L.clean_transactions(spread(self.tx), dataclasses.replace(self.dates, amount_cap=None))
 
     @cached_property
     def alerts_clean(self) -> DataFrame:
         if self.alerts is None:
             raise ValueError("this run has no alerts")
-        return L.clean_alerts(self.alerts, self.state)
+        return L.clean_alerts(self.alerts, self.dates)
 
     @cached_property
     def predict_clean(self) -> DataFrame:
         if self.predict is None:
             raise ValueError("this run has no predict list")
-        return L.clean_predict_list(self.predict, self.clean)
+        return L.clean_predict_list(self.predict, L.clean_accounts(self.tx))
 
     # Keys ---------------------------------------------------------------
     @cached_property
