@@ -5,19 +5,18 @@ from a forest: in every tree a document follows the smallest hash of its shingle
 token), which two documents share with a probability equal to their similarity. A node with
 few documents is compared exhaustively, by short sketches; a larger one branches again, each
 document following two more tokens, so that similar ones hardly ever part. Trees are
-independent, and their number follows from the recall wanted. Every link is confirmed on the
-full sets.
+independent, and their number follows from the recall wanted.
 
-Equal sets take part once. A few trees first link each document of a node to the one most like
-all others, and what they link counts as one group from then on: the whole forest only looks
-for links between groups, so thousands of near copies never meet pair by pair.
+Equal sets take part once. What looks alike is only tied together, one row for each document
+and node, never pair by pair. The full sets of the documents tied together then meet once, in
+blocks of bounded size, where every link is confirmed and as few are kept as hold a group together.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,8 +31,6 @@ from ledgerlens.session import materialize, run_folder
 SEED = 23
 # Share of the least similar linked pairs that the forest finds.
 RECALL = 1 - 1e-7
-# Trees that form the groups which the forest then compares with each other.
-GROUPING_TREES = 3
 TOKENS, SKETCH_BITS = 48, 512
 # Documents that a node may have to be compared exhaustively, and levels after which larger ones are
 # compared block against block.
@@ -42,8 +39,10 @@ NODE_SIZE, LEVELS = 1000, 8
 DEVIATIONS = 5.5
 MAX_KEPT_WORDS, TEXTS_AT_ONCE = 1_000_000, 500
 COLUMNS_AT_ONCE = 1 << 12
-# A document in a node: its number, set size, group, and the words of its sketch.
-MEMBER = 3 + SKETCH_BITS // 64
+# Shingles that the documents compared in full by one task have together, about.
+BLOCK_SHINGLES = 1 << 20
+# A document in a node: its number, set size, and the words of its sketch.
+MEMBER = 2 + SKETCH_BITS // 64
 
 
 class _WordHashes(dict):
@@ -109,24 +108,41 @@ def similar(sketches: np.ndarray, sizes: np.ndarray, some: np.ndarray, percent:
     return np.where((estimate >= least - slack) & (smaller * 100 >= larger * percent), estimate, 0)
 
 
-def _candidates(members: np.ndarray, percent: int, grouping: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a node's members to confirm: each with the one most like all others, or all between groups."""
-    ids, sizes, groups = members[:, 0], members[:, 1], members[:, 2]
-    sketches, n = members[:, 3:].view(np.uint64), len(members)
-    step = max(1, (1 << 20) // n)
-    alike = np.vstack([similar(sketches, sizes, np.arange(at, min(at + step, n)), percent) for at in range(0, n, step)])
-    if not grouping:
-        a, b = np.nonzero(np.triu((alike > 0) & (groups[:, None] != groups), 1))
-        return ids[a], ids[b]
-    a, b, waiting = [], [], np.ones(n, bool)
-    for centre in np.argsort(-alike.sum(axis=1), kind="stable"):
-        if waiting[centre]:
-            waiting[centre] = False
-            near = np.flatnonzero(waiting & (alike[centre] > 0))
-            waiting[near] = False
-            a.append(np.full(len(near), ids[centre]))
-            b.append(ids[near])
-    return np.concatenate(a), np.concatenate(b)
+def _ties(members: np.ndarray, percent: int) -> np.ndarray:
+    """For each member of a node the first one that a chain of similar sketches leads to, by number."""
+    sizes, sketches, n = members[:, 1], members[:, 2:].view(np.uint64), len(members)
+    first, waiting = np.arange(n), np.ones(n, bool)
+    for start in range(n):
+        reached = np.array([start]) if waiting[start] else np.zeros(0, np.int64)
+        while len(reached):
+            waiting[reached], first[reached] = False, start
+            rest, near = np.flatnonzero(waiting), []
+            for at in range(0, len(reached) if len(rest) else 0, 64):
+                both = np.concatenate([reached[at:at + 64], rest])
+                some = np.arange(min(64, len(reached) - at))
+                near.append((similar(sketches[both], sizes[both], some, percent)[:, len(some):] > 0).any(axis=0))
+            reached = rest[np.any(near, axis=0)] if near else np.zeros(0, np.int64)
+    return first
+
+
+def _links(sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
+    """Places of linked ``sets``, ascending arrays, no more than hold each group together."""
+    length = np.array(list(map(len, sets)))
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(length)
+    marked, group, a, b = np.zeros(codes.max() + 1, bool), np.arange(len(sets)), [], []
+    for i in range(len(sets) - 1):
+        own, rest = codes[ends[i] - length[i]:ends[i]], slice(i + 1, None)
+        marked[own] = True
+        shared = np.add.reduceat(marked[codes[ends[i]:]], ends[i:-1] - ends[i], dtype=np.int64)
+        marked[own] = False
+        linked = i + 1 + np.flatnonzero(shared * 100 >= (length[i] + length[rest] - shared) * percent)
+        for j in linked[np.unique(group[linked], return_index=True)[1]]:
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                a.append(i)
+                b.append(j)
+    return a, b
 
 
 def _children(tokens: Column, node: Column) -> Column:
@@ -135,52 +151,48 @@ def _children(tokens: Column, node: Column) -> Column:
     return F.array(one(0), one(1))
 
 
-def _compared(rows: DataFrame, percent: int, grouping: bool) -> DataFrame:
-    """(a, b) for candidates among documents (node, member) whose node is small."""
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b) that tie together the documents (node, member) of each node, all of them small."""
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ties(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_candidates(m.reshape(-1, MEMBER), percent, grouping) for m in batch["members"]]
-            if found:
-                a, b = (np.concatenate(side) for side in zip(*found))
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+            for node in batch["members"]:
+                node = node.reshape(-1, MEMBER)
+                first = _ties(node, percent)
+                tied = first != np.arange(len(first))
+                if tied.any():
+                    yield pd.DataFrame({"a": node[first[tied], 0], "b": node[tied, 0]})
 
-    group = F.col("member")[2]
-    nodes = rows.groupBy("node").agg(F.collect_list("member").alias("members"), F.min(group).alias("low"), F.max(group).alias("high"))
-    return nodes.filter("low < high").select(F.flatten("members").alias("members")).mapInPandas(pairs, "a long, b long")
+    nodes = rows.groupBy("node").agg(F.array_sort(F.collect_set("member")).alias("members")).filter(F.size("members") > 1)
+    return nodes.select(F.flatten("members").alias("members")).mapInPandas(ties, "a long, b long")
 
 
-def candidate_pairs(sets: DataFrame, percent: int, trees: range, grouping: bool) -> DataFrame:
+def _met_blocks(rows: DataFrame, by: Column, blocks: Column, own: Column) -> DataFrame:
+    """``rows`` with ``node`` for every two of the ``blocks`` of ``by``, so that any two rows meet in one of them."""
+    met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.withColumn("node", F.xxhash64(by, F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other")
+
+
+def tied_documents(sets: DataFrame, percent: int, trees: int) -> DataFrame:
     """(a, b) for documents of ``sets`` (member, tokens) that meet in a node of one of the trees and look alike."""
-    first = F.transform(F.slice("tokens", trees.start + 1, len(trees)), lambda t, i: F.xxhash64(i + trees.start, t))
-    rows = sets.select(F.explode(first).alias("node"), "member", "tokens")
+    rows = sets.select(F.explode(F.transform(F.slice("tokens", 1, trees), lambda t, i: F.xxhash64(i, t))).alias("node"), "member", "tokens")
     found = []
     for level in range(LEVELS):
-        # A node of one group has nothing left to find.
-        group = F.col("member")[2]
-        large = materialize(rows.groupBy("node").agg(F.count("*").alias("n"), F.min(group).alias("low"), F.max(group).alias("high"))
-                            .filter(F.col("n") > NODE_SIZE).select("node", "n", (F.col("low") < F.col("high")).alias("mixed")))
+        large = materialize(rows.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > NODE_SIZE))
         n_large = large.count()
         small = rows.join(broadcast_if_small(large, n_large), "node", "left_anti") if n_large else rows
-        found.append(_compared(small.select("node", "member"), percent, grouping))
+        found.append(_compared(small.select("node", "member"), percent))
         if not n_large:
             break
-        inside = rows.join(broadcast_if_small(large.filter("mixed"), n_large), "node")
-        if level == LEVELS - 1 or grouping:
-            # Grouping compares within blocks alone; the forest leaves no two blocks out.
+        inside = rows.join(broadcast_if_small(large, n_large), "node")
+        if level == LEVELS - 1:
             blocks = F.ceil(F.col("n") / (NODE_SIZE // 2)).cast("int")
             own = F.pmod(F.xxhash64(F.col("member")[0]), blocks).cast("int")
-            others = F.array(own) if grouping else F.sequence(F.lit(0), blocks - 1)
-            met = inside.withColumn("own", own).withColumn("other", F.explode(others)).select(
-                F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "member")
-            found.append(_compared(met, percent, grouping))
+            found.append(_compared(_met_blocks(inside, F.col("node"), blocks, own).select("node", "member"), percent))
             break
         rows = materialize(inside.select(F.explode(_children(F.col("tokens"), F.col("node"))).alias("next"), "member", "tokens")
                            .select("next.node", "member", "tokens"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
-    return out.distinct()
+    return reduce(DataFrame.unionAll, found).distinct()
 
 
 def full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -200,18 +212,27 @@ def full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
             .join(broadcast_if_small(wanted.select("digest", "set_id"), n), "digest").select("set_id", "shingles").dropDuplicates(["set_id"]))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full ``sets`` (set_id, shingles) are similar enough."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return (side("a").join(broadcast_if_small(pairs, pairs.count()), "a").join(side("b"), "b")
-            .filter(shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * percent).select("a", "b"))
+def confirmed_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) that link the documents of ``clusters`` (set_id, cluster, n_shingles) by their full ``sets``.
+
+    All documents of a cluster are compared, block against block if they are many or long.
+    """
 
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, shingles in zip(batch["ids"], batch["sets"]):
+                a, b = _links([s.view(np.uint64) for s in shingles], percent)
+                yield pd.DataFrame({"a": ids[a], "b": ids[b]}, dtype=np.int64)
 
-def _grouped(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """``members`` with the component of ``edges`` that each belongs to as its group."""
-    groups = connected_components(edges).withColumnRenamed("node", "set_id")
-    return members.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
+    sizes = clusters.groupBy("cluster").agg(F.greatest(
+        F.ceil(2 * F.count("*") / NODE_SIZE), F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("halves"))
+    blocks = F.when(F.col("halves") > 2, F.col("halves")).otherwise(1)
+    placed = clusters.join(sizes, "cluster")
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    met = _met_blocks(placed, F.col("cluster"), blocks, own).select("node", "set_id")
+    pair = F.struct("set_id", "shingles")
+    return (sets.join(met, "set_id").groupBy("node").agg(F.collect_list(pair).alias("m")).filter(F.size("m") > 1)
+            .select(F.col("m.set_id").alias("ids"), F.col("m.shingles").alias("sets")).mapInPandas(links, "a long, b long"))
 
 
 def link_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -248,16 +269,14 @@ def link_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = materialize(marked.join(classes.select(F.col("set_id").alias("row")), "row", "left_semi")
                        .select(F.col("row").alias("set_id"), "n_shingles", "tokens", "sketch"))
 
-    def links(members: DataFrame, trees: range, grouping: bool) -> DataFrame:
-        member = F.concat(F.array("set_id", "n_shingles", "group"), "sketch").alias("member")
-        pairs = materialize(candidate_pairs(members.select(member, "tokens"), percent, trees, grouping))
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        wanted = materialize(classes.join(ends, "set_id"))
-        return materialize(confirmed(pairs, full_sets(texts, wanted, shingle_words), percent))
-
-    edges = links(sets.withColumn("group", F.col("set_id")), range(GROUPING_TREES), True)
-    edges = edges.unionAll(links(materialize(_grouped(sets, edges)), range(trees), False))
-    named = _grouped(classes, edges)
+    member = F.concat(F.array("set_id", "n_shingles"), "sketch").alias("member")
+    ties = connected_components(tied_documents(sets.select(member, "tokens"), percent, trees))
+    clusters = materialize(sets.select("set_id", "n_shingles").join(
+        ties.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id"))
+    wanted = materialize(classes.join(clusters.select("set_id"), "set_id"))
+    links = materialize(confirmed_links(clusters, full_sets(texts, wanted, shingle_words), percent))
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    named = classes.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
     names = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     of_set = named.join(names, "group").select("digest", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import encoder
+from ledgerlens.llm.tokens import MAX_KEPT, encoder
 from ledgerlens.operators.ranking import row_number
 from ledgerlens.session import materialize
 
@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", kept_words: int = MAX_KEPT) -> DataFrame:
     """(doc, piece, start, length, ids): whole texts as token ids with ``end_id`` after each document.
 
     Only a document of more than ``capacity`` tokens is cut, from its end: all its pieces are full but
@@ -95,7 +95,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value, kept_words).encode
         for batch in batches:
             rows = []
             for doc, tokens in zip(batch["doc"], encode(batch["text"])):
@@ -111,14 +111,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                   text_col: str = "text", content: Column | None = None) -> DataFrame:
+                   text_col: str = "text", content: Column | None = None, kept_words: int = MAX_KEPT) -> DataFrame:
     """One row per piece: id, piece, start, length, content, sequence_id and offset.
 
     ``content`` is what to keep of each piece, an expression over ``ids``; by default the ids themselves.
-    Repeated rows are packed each.
+    Repeated rows are packed each. ``kept_words`` is how many words a task remembers the ids of.
     """
     content = F.col("ids") if content is None else content
-    pieces = materialize(token_pieces(documents, tokenizer, end_id, capacity, id_col, text_col)
+    pieces = materialize(token_pieces(documents, tokenizer, end_id, capacity, id_col, text_col, kept_words)
                          .select("doc", "piece", "start", "length", content.alias("content"),
                                  F.monotonically_increasing_id().alias("piece_key")))
     return pack(pieces, capacity).drop("piece_key").withColumnRenamed("doc", id_col)

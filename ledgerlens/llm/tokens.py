@@ -33,19 +33,20 @@ def read_tokenizer(path: str) -> str:
 
 
 @cache
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, max_kept: int = MAX_KEPT) -> Encoder:
     """One encoder per Python process and definition, so that its memory serves all tasks."""
-    return Encoder(definition)
+    return Encoder(definition, max_kept)
 
 
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_kept: int = MAX_KEPT):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kept: dict[str, bytes] = {}
+        self.max_kept = max_kept
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,7 +80,7 @@ class Encoder:
                 continue
             pieces = PIECE.findall(text)
             if new := set(pieces).difference(self.kept):
-                if len(self.kept) + len(new) > MAX_KEPT:
+                if len(self.kept) + len(new) > self.max_kept:
                     self.kept, new = {}, set(pieces)
                 self._learn(new)
             yield b"".join(map(self.kept.__getitem__, pieces))

@@ -55,6 +55,7 @@ def texts_with_copies() -> dict[int, str | None]:
 @pytest.mark.parametrize("node_size", [1000, 12])
 def test_components_equal_brute_force(spark, monkeypatch, node_size):
     monkeypatch.setattr(chosen_paths, "NODE_SIZE", node_size)
+    monkeypatch.setattr(chosen_paths, "BLOCK_SHINGLES", node_size * 100)
     texts = texts_with_copies()
     table = spark.createDataFrame([("z", i, t) for i, t in texts.items()], "row string, doc_id long, text string")
     got = link_similar(table, shingle_words=3, percent=85).collect()
