@@ -22,6 +22,10 @@ from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import materialize, run_folder
 
 
+# Words whose token ids a packing task remembers: fewer than alone, as earlier stages' workers hold memory too.
+KEPT_WORDS = 400_000
+
+
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a column that tells rows apart, and its name: ids can be missing or repeated.
 
@@ -77,7 +81,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, seated in training sequences."""
-    packed = pack_documents(docs, Q.tokenizer("byte_bpe_50k.json"), Q.PACKING_END_ID, Q.SEQUENCE_TOKENS)
+    packed = pack_documents(docs, Q.tokenizer("byte_bpe_50k.json"), Q.PACKING_END_ID, Q.SEQUENCE_TOKENS, kept_words=KEPT_WORDS)
     return packed.withColumnRenamed("content", "ids")
 
 
