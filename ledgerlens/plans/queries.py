@@ -24,12 +24,14 @@ from ledgerlens.operators import quality as Q
 from ledgerlens.operators import review as R
 from ledgerlens.operators import scoring as SC
 from ledgerlens.operators import windows as W
+from ledgerlens.operators.cases import case_files
 from ledgerlens.operators.holding import holding_time
 from ledgerlens.operators.network import network_risk
 from ledgerlens.operators.quantiles import approx_quantiles
 from ledgerlens.operators.scaling import capped_columns, fit_caps, fit_caps_approx, Manifest
 from ledgerlens.plans import jobs
 from ledgerlens.plans.pipeline import FeaturePipeline
+from ledgerlens.plans.replay import replay
 from ledgerlens.session import run_folder
 from ledgerlens.sources import sinks
 from ledgerlens.sources import tables as S
@@ -533,3 +535,17 @@ def end_to_end(spark: SparkSession, base: str) -> DataFrame:
     tx, al, pr = _paths(base)
     done = jobs.end_to_end(spark, tx, al, pr, run_folder(spark, "end_to_end"))
     return done["model"]["decisions"]
+
+
+def out_of_time_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Scores and flags as of 30 days before the ledger's end, beside the alerts that came later."""
+    tx, al, _ = _paths(base)
+    return replay(spark, tx, al, run_folder(spark, "replay"))["flags"]
+
+
+def flagged_case_files(spark: SparkSession, base: str) -> DataFrame:
+    """Whom each flagged account dealt with in its last 60 days, how much, and which of them were alerted."""
+    staged, p = SC.blend_model_scores(_scores(spark, base)), _pipe(spark, base, True, False)
+    flags = SC.top_k_flags(SC.rank_scores(staged["blended"]), staged["k"]).where("predict = 1")
+    flagged = p.stage("flagged", flags.join(staged["blended"].select("acct", "final_score"), "acct").select("acct", "final_score"))
+    return case_files(p.legs, flagged, p.last_days, p.positives)
