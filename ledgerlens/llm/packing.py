@@ -23,6 +23,8 @@ from ledgerlens.session import materialize
 
 # Slots of the plan that one row stands for before they are spread over the cluster.
 SLOTS_PER_ROW = 10_000
+# Documents whose ids a task holds before it hands them on.
+DOCUMENTS_AT_ONCE = 1000
 PLAN = "length int, first_rank long, count long, first_sequence long, offset int"
 
 
@@ -96,7 +98,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(definition.value, kept_words).encode
-        for batch in batches:
+        for batch in (b.iloc[at:at + DOCUMENTS_AT_ONCE] for b in batches for at in range(0, len(b), DOCUMENTS_AT_ONCE)):
             rows = []
             for doc, tokens in zip(batch["doc"], encode(batch["text"])):
                 tokens += end
