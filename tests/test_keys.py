@@ -22,3 +22,19 @@ def test_top_k_and_distributed_ranking_agree(spark):
 def test_negatives_needed():
     assert K.negatives_needed(0) == 1
     assert K.negatives_needed(3) == 60
+
+
+def test_ledger_with_numeric_dates_only(spark):
+    """Without any date text the numbers count, for transfers and alerts alike."""
+    from ledgerlens.config import DEFAULT
+    from ledgerlens.operators import ledger as L
+    from ledgerlens.sources.tables import TRANSACTION_COLUMNS
+
+    schema = ", ".join(f"{c} {t}" for c, t in TRANSACTION_COLUMNS.items())
+    row = {"from_acct": "a", "to_acct": "b", "txn_date": 5, "txn_amt": 2.0}
+    tx = spark.createDataFrame([tuple(row.get(c) for c in TRANSACTION_COLUMNS)], schema)
+    state = L.fit_ledger(tx, DEFAULT)
+    assert state.date_kind == "number"
+    assert {(r["acct"], r["txn_day"]) for r in L.ledger_legs(L.clean_transactions(tx, state)).collect()} == {("a", 5), ("b", 5)}
+    alerts = spark.createDataFrame([("a", None, 7)], "acct string, event_date_raw string, event_date int")
+    assert [tuple(r) for r in L.clean_alerts(alerts, state).collect()] == [("a", 7)]
