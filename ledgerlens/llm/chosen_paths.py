@@ -32,9 +32,9 @@ SEED = 23
 # Share of the least similar linked pairs that the forest finds.
 RECALL = 1 - 1e-7
 TOKENS, SKETCH_BITS = 48, 512
-# Documents that a node may have to be compared exhaustively, and levels after which larger ones are
-# compared block against block.
-NODE_SIZE, LEVELS = 1000, 8
+# Documents that a node may have to be compared exhaustively: some millions of short sketches, which takes less
+# than a second. What hasn't come apart after so many levels is alike, and is compared block against block.
+NODE_SIZE, LEVELS = 4000, 4
 # Sketches estimate a similarity within this many standard deviations.
 DEVIATIONS = 5.5
 MAX_KEPT_WORDS, TEXTS_AT_ONCE = 1_000_000, 500
