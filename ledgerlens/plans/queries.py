@@ -28,6 +28,7 @@ from ledgerlens.operators.cases import case_files
 from ledgerlens.operators.holding import holding_time
 from ledgerlens.operators.network import network_risk
 from ledgerlens.operators.quantiles import approx_quantiles
+from ledgerlens.operators.round_trips import round_trips
 from ledgerlens.operators.scaling import capped_columns, fit_caps, fit_caps_approx, Manifest
 from ledgerlens.plans import jobs
 from ledgerlens.plans.pipeline import FeaturePipeline
@@ -170,6 +171,11 @@ def money_holding_time(spark: SparkSession, base: str) -> DataFrame:
     return holding_time(_pipe(spark, base, False, False).legs)
 
 
+def money_round_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Money that passed through two or three other accounts and returned to its sender within a week."""
+    return round_trips(_pipe(spark, base, False, False).clean)
+
+
 def alert_network_risk(spark: SparkSession, base: str) -> DataFrame:
     """Every account's closeness to alerted accounts in the network of transfers."""
     p = _pipe(spark, base, True, False)
