@@ -30,6 +30,7 @@ from ledgerlens.operators.network import network_risk
 from ledgerlens.operators.quantiles import approx_quantiles
 from ledgerlens.operators.round_trips import round_trips
 from ledgerlens.operators.scaling import capped_columns, fit_caps, fit_caps_approx, Manifest
+from ledgerlens.operators.shared_parties import counterparty_sets, similar_accounts
 from ledgerlens.plans import jobs
 from ledgerlens.plans.pipeline import FeaturePipeline
 from ledgerlens.plans.replay import replay
@@ -176,6 +177,13 @@ def money_round_trips(spark: SparkSession, base: str) -> DataFrame:
     return round_trips(_pipe(spark, base, False, False).clean)
 
 
+def accounts_sharing_counterparties(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of accounts that may be run by the same people: they share many counterparties, busy ones aside."""
+    p = _pipe(spark, base, False, False)
+    legs = p.stage("dated_legs", L.ledger_legs(p.dated).select("acct", "counterparty", "txn_day"))
+    return similar_accounts(counterparty_sets(legs, Q.busiest_accounts(legs, HUBS)))
+
+
 def alert_network_risk(spark: SparkSession, base: str) -> DataFrame:
     """Every account's closeness to alerted accounts in the network of transfers."""
     p = _pipe(spark, base, True, False)
