@@ -11,6 +11,8 @@
 
 * ``start_screening`` appends every dealing with an alerted account to a table, exactly
   once like legs.
+* ``start_bursts`` keeps every account's bursts of transfers. Late rows can lengthen or
+  join old bursts, so each batch works out anew the accounts that it has rows of.
 
 Dates are calendar dates here, and amounts are not clipped, because neither
 the ledger's first day nor its amount cap is known while rows arrive. Late
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions import text as T
+from ledgerlens.operators.bursts import transfer_bursts
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.keys import bin_entropy_from_counts
 from ledgerlens.operators.ledger import all_legs
@@ -145,6 +148,37 @@ def compact_keyed_table(spark: SparkSession, table: str, keys: list[str], out_pa
     return spark.read.parquet(out_path)
 
 
+def burst_writer(table: str):
+    """Writes a batch's legs, then the bursts of its accounts over all legs so far.
+
+    Both go to the batch's own partitions, which a repeated batch overwrites.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{table}/legs/batch_id={batch_id}")
+        legs = spark.read.parquet(f"{table}/legs").where(F.col("batch_id") <= batch_id)
+        touched = materialize(legs.where(F.col("batch_id") == batch_id).select("acct").distinct())
+        of_touched = legs.drop("batch_id").join(broadcast_if_small(touched, touched.count()), "acct", "left_semi")
+        transfer_bursts(of_touched).write.mode("overwrite").parquet(f"{table}/bursts/batch_id={batch_id}")
+    return write
+
+
+def read_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """Every account's bursts as of the last batch that changed them; an account never loses all of its bursts."""
+    log = spark.read.parquet(f"{table}/bursts")
+    latest = log.groupBy("acct").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, ["acct", "batch_id"], "left_semi").drop("batch_id")
+
+
+def start_bursts(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the table of bursts at ``table`` up to date with arriving rows."""
+    legs = stream_legs(rows).where(F.col("min_of_day").isNotNull()).select(
+        "acct", "counterparty", "txn_date", "min_of_day", "amt_in", "amt_out")
+    writer = legs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(burst_writer(table))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def last_activity_aggregate(legs: DataFrame) -> DataFrame:
     """Per account: latest leg date and leg count."""
     return legs.groupBy("acct").agg(F.max("txn_date").alias("last_txn_date"),
@@ -215,6 +249,12 @@ def run_screening(spark: SparkSession, source: str, alerts: str, out: str,
     return spark.read.parquet(f"{out}/dealings")
 
 
+def run_bursts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    rows = read_stream(spark, source, TRANSACTION_COLUMNS, max_files_per_trigger)
+    _run(start_bursts(rows, f"{out}/bursts", f"{out}/_checkpoint_bursts"))
+    return read_bursts(spark, f"{out}/bursts")
+
+
 def run_last_activity(spark: SparkSession, source: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     legs = stream_legs(read_stream(spark, source, TRANSACTION_COLUMNS, max_files_per_trigger))
@@ -250,6 +290,11 @@ def alerted_party_screening_query(spark: SparkSession, base: str) -> DataFrame:
                          run_folder(spark, "stream_screening"))
 
 
+def transfer_bursts_query(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's bursts of transfers in quick succession, kept up to date from a stream."""
+    return run_bursts(spark, table_path(base, "acct_transaction"), run_folder(spark, "stream_bursts"))
+
+
 def streaming_last_activity_query(spark: SparkSession, base: str) -> DataFrame:
     """Last transfer date and leg count per account, upserted from a stream."""
     return run_last_activity(spark, table_path(base, "acct_transaction"), run_folder(spark, "stream_last"))
