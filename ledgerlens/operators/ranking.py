@@ -79,4 +79,4 @@ def row_number(df: DataFrame, order: list[Column], name: str,
                group_cols: list[str] | None = None) -> DataFrame:
     """1-based position of each row in ``order`` within its group."""
     out = prefix_sums(df, order, {"_one": F.lit(1).cast("long")}, group_cols)
-    return out.withColumn(name, (F.col("_one_before") + 1).cast("int")).drop("_one_before")
+    return out.withColumn(name, F.col("_one_before") + 1).drop("_one_before")

@@ -114,8 +114,8 @@ def blend(raw: DataFrame, rank: DataFrame, slope: float, intercept: float,
 
 def rank_scores(blended: DataFrame) -> DataFrame:
     """Adds score_rank: 1 for the best final_score, ties to the smaller acct."""
-    return row_number(blended, [F.col("final_score").desc_nulls_last(), F.col("acct").asc()],
-                      "score_rank")
+    ranked = row_number(blended, [F.col("final_score").desc_nulls_last(), F.col("acct").asc()], "score_rank")
+    return ranked.withColumn("score_rank", F.col("score_rank").cast("int"))
 
 
 def top_k_flags(ranked: DataFrame, k: int) -> DataFrame:
