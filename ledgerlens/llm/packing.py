@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text", kept_words: int = MAX_KEPT) -> DataFrame:
+                 text_col: str = "text", kept_words: int = MAX_KEPT, special_as_text: bool = False) -> DataFrame:
     """(doc, piece, start, length, ids): whole texts as token ids with ``end_id`` after each document.
 
     Only a document of more than ``capacity`` tokens is cut, from its end: all its pieces are full but
@@ -97,7 +97,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value, kept_words).encode
+        encode = encoder(definition.value, kept_words, special_as_text).encode
         for batch in (b.iloc[at:at + DOCUMENTS_AT_ONCE] for b in batches for at in range(0, len(b), DOCUMENTS_AT_ONCE)):
             rows = []
             for doc, tokens in zip(batch["doc"], encode(batch["text"])):
@@ -113,14 +113,15 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                   text_col: str = "text", content: Column | None = None, kept_words: int = MAX_KEPT) -> DataFrame:
+                   text_col: str = "text", content: Column | None = None, kept_words: int = MAX_KEPT,
+                   special_as_text: bool = False) -> DataFrame:
     """One row per piece: id, piece, start, length, content, sequence_id and offset.
 
     ``content`` is what to keep of each piece, an expression over ``ids``; by default the ids themselves.
-    Repeated rows are packed each. ``kept_words`` is how many words a task remembers the ids of.
+    Repeated rows are packed each. ``kept_words`` is how many words a task remembers the ids of; ``special_as_text`` is as in ``Encoder``.
     """
     content = F.col("ids") if content is None else content
-    pieces = materialize(token_pieces(documents, tokenizer, end_id, capacity, id_col, text_col, kept_words)
+    pieces = materialize(token_pieces(documents, tokenizer, end_id, capacity, id_col, text_col, kept_words, special_as_text)
                          .select("doc", "piece", "start", "length", content.alias("content"),
                                  F.monotonically_increasing_id().alias("piece_key")))
     return pack(pieces, capacity).drop("piece_key").withColumnRenamed("doc", id_col)

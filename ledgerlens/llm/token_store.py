@@ -71,17 +71,17 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
 
 
 def write_store(documents: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                text_col: str = "text") -> None:
+                text_col: str = "text", special_as_text: bool = False) -> None:
     """Encode every whole text, append ``end_id`` and write the store at ``path``.
 
     ``tokenizer`` is the text of a tokenizer file. Null and empty texts hold the end id alone. Rows with
-    the same id are all kept, next to each other; null ids come first.
+    the same id are all kept, next to each other; null ids come first. ``special_as_text`` is as in ``Encoder``.
     """
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, encode = TaskContext.get().partitionId(), encoder(definition.value).encode
+        part, encode = TaskContext.get().partitionId(), encoder(definition.value, special_as_text=special_as_text).encode
         ids, lengths, held, size, first = [], [], [], 0, 0
 
         def segment() -> pd.DataFrame:
@@ -129,3 +129,33 @@ def read_store(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFr
     return (store.mapInPandas(documents, f"part int, id {id_type}, at bigint, ids binary")
             .join(F.broadcast(starts), "part")
             .select(F.col("id").alias(id_col), (F.col("before") + F.col("at")).alias("start"), "ids"))
+
+
+def read_tokens(spark: SparkSession, path: str, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """(id, position, token) for the distinct rows of ``wanted`` (id, position): single tokens, without decoding documents.
+
+    Positions count from 0 within a document; those outside it, and ids that the store lacks, give no row. Documents
+    with the same id answer each. Only segments that hold a wanted token are looked into.
+    """
+    store = spark.read.parquet(path)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield pd.DataFrame({"id": row.ids, "part": row.part, "first": row.first,
+                                    "start": np.cumsum(row.lengths) - row.lengths, "length": row.lengths})
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield pd.DataFrame([(w["id"], w["position"], token_at(row.levels, w["place"])) for w in row.wanted],
+                                   columns=["id", "position", "token"])
+
+    id_type = store.schema["ids"].dataType.elementType.simpleString()
+    where = store.select("part", "first", "ids", "lengths").mapInPandas(places, f"id {id_type}, part int, first long, start long, length long")
+    asked = wanted.select(F.col(id_col).alias("id"), F.col("position").cast("long").alias("position")).distinct()
+    # A segment's list is no longer than the segment has tokens.
+    found = (asked.join(where, "id").where("position >= 0 AND position < length").groupBy("part", "first")
+             .agg(F.collect_list(F.struct("id", "position", (F.col("start") + F.col("position")).alias("place"))).alias("wanted")))
+    return (store.select("part", "first", "levels").join(found, ["part", "first"]).select("levels", "wanted")
+            .mapInPandas(look_up, f"id {id_type}, position long, token long").withColumnRenamed("id", id_col))

@@ -33,18 +33,23 @@ def read_tokenizer(path: str) -> str:
 
 
 @cache
-def encoder(definition: str, max_kept: int = MAX_KEPT) -> Encoder:
+def encoder(definition: str, max_kept: int = MAX_KEPT, special_as_text: bool = False) -> Encoder:
     """One encoder per Python process and definition, so that its memory serves all tasks."""
-    return Encoder(definition, max_kept)
+    return Encoder(definition, max_kept, special_as_text)
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+    """Encodes texts as little-endian unsigned 32-bit ids.
 
-    def __init__(self, definition: str, max_kept: int = MAX_KEPT):
+    A special token's string in a text, such as an end mark, gets that token's id; with ``special_as_text``
+    it is read as ordinary text, so that no document can feign one.
+    """
+
+    def __init__(self, definition: str, max_kept: int = MAX_KEPT, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept: dict[str, bytes] = {}
         self.max_kept = max_kept
 
@@ -75,7 +80,7 @@ class Encoder:
         """Ids of each text, in order; a null text has none."""
         for text in texts:
             text = text or ""
-            if ODD_SPACE.search(text):
+            if ODD_SPACE.search(text) or any(mark in text for mark in self.special):
                 yield self._ids([text])[0]
                 continue
             pieces = PIECE.findall(text)

@@ -90,9 +90,12 @@ def test_golay_keys_meet_within_three_bits():
 def test_encoder_equals_tokenizer(file):
     definition = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
     plain = Tokenizer.from_str(definition)
-    texts = [prose(50).replace("e ", "É, "), "ΑΣ ΟΔΟΣ. 12,5!? ab|c", "á b　c"] + ODD_TEXTS
+    texts = [prose(50).replace("e ", "É, "), "ΑΣ ΟΔΟΣ. 12,5!? ab|c", "á b　c", "END <|endoftext|>\n a<|endoftext|>b,"] + ODD_TEXTS
     got = [np.frombuffer(b, "<u4").tolist() for b in tokens.Encoder(definition).encode(texts)]
     assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    plain.encode_special_tokens = True
+    got = [np.frombuffer(b, "<u4").tolist() for b in tokens.Encoder(definition, special_as_text=True).encode(texts)]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_token_store_round_trip_and_random_access(spark, scratch):
@@ -110,6 +113,18 @@ def test_token_store_round_trip_and_random_access(spark, scratch):
         start += len(row["ids"]) // 4
 
 
+def test_single_tokens_equal_whole_documents(spark, scratch):
+    definition = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [prose(int(n)) for n in RNG.integers(1, 200, 40)] + ODD_TEXTS
+    token_store.write_store(spark.createDataFrame(list(enumerate(texts)), DOCS), f"{scratch}/store", definition, 2)
+    whole = {r["doc_id"]: np.frombuffer(r["ids"], "<u4") for r in token_store.read_store(spark, f"{scratch}/store").collect()}
+    wanted = [(int(d), int(p)) for d, p in zip(RNG.integers(0, 60, 900), RNG.integers(-3, 300, 900))]
+    wanted += [(d, len(t) - 1) for d, t in whole.items()] * 2 + [(None, 0), (1, None)]
+    rows = token_store.read_tokens(spark, f"{scratch}/store", spark.createDataFrame(wanted, "doc_id long, position int")).collect()
+    expected = {(d, p): whole[d][p] for d, p in wanted if d in whole and p is not None and 0 <= p < len(whole[d])}
+    assert len(rows) == len(expected) and {(r["doc_id"], r["position"]): r["token"] for r in rows} == expected
+
+
 def test_packing_is_gapless_and_tight(spark):
     definition = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [prose(int(n)) for n in RNG.integers(1, 90, 200)] + ODD_TEXTS
