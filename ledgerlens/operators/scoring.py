@@ -49,6 +49,20 @@ def auc_by_fold(df: DataFrame, score: str = "prob", label: str = "label",
     return roc_auc(rows.where(F.col("fold").isNotNull()), score, label, "fold")
 
 
+def beaten_share(rows: DataFrame, others: DataFrame, score: str, group: str) -> DataFrame:
+    """``rows`` with ``beats_share``: the share of the group's ``others`` that score lower, equal ones counting one half.
+
+    It is null where the group has no others.
+    """
+    counts = (others.select(group, score, F.lit(1).alias("n")).unionByName(rows.select(group, score, F.lit(0).alias("n")))
+              .groupBy(group, score).agg(F.sum("n").alias("n")))
+    ranked = prefix_sums(counts, [F.col(score).asc()], {"n": F.col("n")}, [group])
+    below = ranked.select(group, score, (F.col("n_before") + F.col("n") / 2).alias("_below"))
+    total = others.groupBy(group).agg(F.count("*").alias("_total"))
+    return (rows.join(below, [group, score]).join(total, group, "left")
+            .withColumn("beats_share", F.col("_below") / F.col("_total")).drop("_below", "_total"))
+
+
 def platt_fit(df: DataFrame, score: str = "prob", label: str = "label") -> tuple[float, float, int]:
     """(slope, intercept, n) minimising the logistic loss on the raw score plus slope^2 / 2.
 

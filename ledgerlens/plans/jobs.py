@@ -96,6 +96,7 @@ def build_features(spark: SparkSession, tx_path: str, alert_path: str, predict_p
         "train": train_rb,
         "predict": spark.read.parquet(_p(out_dir, "predict_features")),
         "manifest_path": _p(out_dir, "manifest"),
+        "raw_path": raw_path,
         "train_path": _p(out_dir, "train_features"),
         "predict_path": _p(out_dir, "predict_features"),
         "manifest": manifest,

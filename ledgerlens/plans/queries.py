@@ -32,6 +32,8 @@ from ledgerlens.operators.round_trips import round_trips
 from ledgerlens.operators.scaling import capped_columns, fit_caps, fit_caps_approx, Manifest
 from ledgerlens.operators.shared_parties import counterparty_sets, similar_accounts
 from ledgerlens.plans import jobs
+from ledgerlens.plans import reasons
+from ledgerlens.plans.lead_time import lead_time
 from ledgerlens.plans.pipeline import FeaturePipeline
 from ledgerlens.plans.replay import replay
 from ledgerlens.session import run_folder
@@ -557,6 +559,16 @@ def out_of_time_replay(spark: SparkSession, base: str) -> DataFrame:
     return replay(spark, tx, al, run_folder(spark, "replay"))["flags"]
 
 
+def alert_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of the alerted accounts as of 0 to 28 days before their alerts, beside those of unlabeled accounts."""
+    return lead_time(spark, *_paths(base), run_folder(spark, "lead_time"))["scores"]
+
+
+def score_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """How much each feature raises or lowers each risk score, compared with a typical unlabeled account."""
+    return reasons.score_reasons(spark, *_paths(base), run_folder(spark, "reasons"))
+
+
 def flagged_case_files(spark: SparkSession, base: str) -> DataFrame:
     """Whom each flagged account dealt with in its last 60 days, how much, and which of them were alerted."""
     staged, p = SC.blend_model_scores(_scores(spark, base)), _pipe(spark, base, True, False)
