@@ -30,6 +30,8 @@ WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SPAN = 10
 K = 5
 WINDOW = SPAN - K + 1
+# Greatest size of word lists sent to every task, in bytes; larger ones are joined by shuffle.
+MAX_BROADCAST_BYTES = 128_000_000
 # A fingerprint is a hash above a word position of this many bits.
 POSITION_BITS = 28
 
@@ -79,6 +81,10 @@ def _seeds(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
                     F.col("seed.code").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int").alias("position")))
 
 
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.coalesce(F.sum(F.col("bytes") + 64), F.lit(0))).first()[0]
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row per document: id, n_words, n_hit, items and spans.
@@ -92,7 +98,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     items = materialize(
         benchmark.select(F.col(item_col).cast("string").alias("item_id"), words(F.col(text_col)).alias("words"))
         .filter(F.size("words") > 0).groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("item", F.monotonically_increasing_id()))
+        .withColumn("item", F.monotonically_increasing_id())
+        # About what a row takes in memory: each text in a list has 8 bytes of its own and is padded.
+        .withColumn("bytes", sum(F.octet_length(F.array_join(c, "")) + 16 * F.size(c) for c in ("words", "item_ids"))))
     own_span = F.least(F.size("words"), F.lit(SPAN))
     short = [r[0] for r in items.select(own_span).filter(F.size("words") < SPAN).distinct().collect()]
 
@@ -105,8 +113,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
            .join(broadcast_if_small(item_seeds, item_seeds.count()), ["span", "hash"])
            .groupBy("doc", "item").agg(F.collect_set(F.col("position") - F.col("at")).alias("diagonals")))
     met = materialize(
-        met.join(broadcast_if_small(items, items.count(), 200_000), "item").groupBy("doc")
-        .agg(F.collect_list(F.struct("item_ids", "words", "diagonals")).alias("met")))
+        met.join(broadcast_if_small(items, _total_bytes(items), MAX_BROADCAST_BYTES), "item").groupBy("doc")
+        .agg(F.collect_list(F.struct("item_ids", "words", "diagonals")).alias("met"),
+             F.sum(F.col("bytes") + 4 * F.size("diagonals")).alias("bytes")))
 
     def occurrences(own: Column, other: Column) -> Column:
         """Starts in ``own`` of windows of the item ``other`` that lie on one of its diagonals."""
@@ -126,8 +135,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
             m["item_ids"].alias("item_ids"), occurrences(own, m).alias("spans"))), lambda m: F.size(m["spans"]) > 0)
 
     doc_words = F.coalesce(F.regexp_count("doc_text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long")
-    met = met.withColumnRenamed("doc", "met_doc")
-    found = (texts.join(broadcast_if_small(met, met.count(), 20_000), F.col("doc").eqNullSafe(F.col("met_doc")), "left")
+    size, met = _total_bytes(met), met.select(F.col("doc").alias("met_doc"), "met")
+    found = (texts.join(broadcast_if_small(met, size, MAX_BROADCAST_BYTES), F.col("doc").eqNullSafe(F.col("met_doc")), "left")
              .select("doc", doc_words.alias("n_words"),
                      F.when(F.col("met").isNotNull(), _let(words(F.col("doc_text")), extended)).alias("hits")))
     spans = F.array_distinct(F.flatten(F.col("hits.spans")))

@@ -33,6 +33,8 @@ SEED = 11
 OVERLAP = 1024
 # About the most labelled texts of each kind that the network is fitted on, and their greatest length in bytes.
 MAX_TEACHING_TEXTS, MAX_TEACHING_BYTES = 2_000, 4_096
+# Where a label has fewer such texts than this, its shortest longer ones teach too, up to so many bytes in all.
+FEWEST_TEACHING_TEXTS, MAX_LONG_BYTES = 100, 8_000_000
 # Epochs without an improvement on the held-out fifth after which training ends.
 PATIENCE, MAX_EPOCHS = 3, 20
 
@@ -222,20 +224,33 @@ def train(texts: Iterable[str | None], labels: np.ndarray) -> RecurrentNetwork:
     return network
 
 
+def _teaching_texts(texts: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """(id, text, label): a bounded sample of the texts with these labels, short ones first."""
+    size = F.octet_length("text")
+    short = texts.filter(size.between(1, MAX_TEACHING_BYTES))
+    found = short.join(hashed_sample(labels, "id", MAX_TEACHING_TEXTS), "id").toPandas()
+    if len(found) < FEWEST_TEACHING_TEXTS:
+        longer = texts.filter(size > MAX_TEACHING_BYTES).join(labels, "id")
+        sizes = longer.select(size.alias("size")).orderBy("size").limit(FEWEST_TEACHING_TEXTS - len(found)).toPandas()["size"]
+        fitting = sizes[sizes.cumsum() <= MAX_LONG_BYTES]
+        if len(fitting):
+            added = longer.filter(size <= int(fitting.max())).orderBy(size, "id").limit(len(fitting)).toPandas()
+            found = pd.concat([found, added])
+    return found.sort_values(["id", "text"])
+
+
 def score_toxicity(documents: DataFrame, teaching: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic") -> DataFrame:
     """(id, score) per document: the probability that the text is toxic, from the text alone.
 
     ``teaching`` has the ids and labels that may be learned from. The network is fitted on
-    about MAX_TEACHING_TEXTS texts of each label at most, of up to MAX_TEACHING_BYTES, chosen by hash; every text is
-    scored whole. A null or empty text, or one without words, scores 0. Repeated rows are scored each.
+    about MAX_TEACHING_TEXTS texts of each label at most, of up to MAX_TEACHING_BYTES, chosen by hash; where these are
+    very few, on the shortest longer ones too. Every text is scored whole. A null or empty text, or one without words, scores 0. Repeated rows are scored each.
     Without labelled texts of both kinds, every document gets the share of toxic ones.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labels = teaching.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    short = texts.filter(F.octet_length("text").between(1, MAX_TEACHING_BYTES))
-    samples = [short.join(hashed_sample(labels.filter(F.col("label") == k), "id", MAX_TEACHING_TEXTS), "id")
-               .toPandas().sort_values(["id", "text"]) for k in (0, 1)]
+    samples = [_teaching_texts(texts, labels.filter(F.col("label") == k)) for k in (0, 1)]
     sizes = [len(s) for s in samples]
     network = None
     if all(sizes):

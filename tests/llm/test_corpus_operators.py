@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import packing, shards, simhash, token_store, tokens, word_hashes
+from ledgerlens.llm import decontaminate, packing, shards, simhash, token_store, tokens, word_hashes
 from ledgerlens.llm.decontaminate import find_contamination
 from ledgerlens.llm.neighbours import _best, nearest
 from ledgerlens.llm.pseudonyms import pseudonymise
@@ -32,7 +32,9 @@ def prose(n: int) -> str:
     return " ".join(RNG.choice(VOCABULARY, n))
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [decontaminate.MAX_BROADCAST_BYTES, 0])
+def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_BYTES", broadcast_bytes)
     items = [(1, prose(30)), (2, prose(12)), (3, "alpha beta"), (4, "Gamma"), (5, ""), (6, None), (10, prose(30))]
     shared = items[0][1].split()
     texts = [prose(400) + " " + " ".join(shared[5:n]) + " " + prose(9) for n in (14, 15, 16, 30)]
@@ -305,6 +307,15 @@ def test_long_words_and_missing_labels(spark):
         assert scorer(docs.limit(0), none).count() == 0
 
 
+def test_toxicity_is_learned_from_long_texts_where_no_others_are_toxic(spark):
+    texts = [prose(60) for _ in range(900)] + [f"{prose(400)} {'grumble ' * 40}{prose(400)}" for _ in range(150)]
+    labels = [(n, int(n >= 900)) for n in range(len(texts)) if n % 3]
+    got = score_toxicity(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = {r["doc_id"]: r["score"] for r in got.collect()}
+    held = [n for n in scores if n % 3 == 0]
+    assert min(scores[n] for n in held if n >= 900) > max(scores[n] for n in held if n < 900)
+
+
 def test_no_documents_make_empty_shards(spark, scratch):
     schema = shards.write_shards(spark.createDataFrame([], DOCS), f"{scratch}/none", 3)
     assert shards.read_shards(spark, f"{scratch}/none", schema).count() == 0
