@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.network import FOLLOW, RESTART, network_risk
 from ledgerlens.operators.review import feature_review
@@ -60,3 +61,12 @@ def test_feature_review_equals_all_pairs(spark):
         assert (got[name]["train_mean"], got[name]["predict_mean"]) == pytest.approx((train[:, i].mean(), other[:, i].mean()))
     one_sided = feature_review(table(train, [(1,)] * 80), table(other, [()] * 50).limit(0), names).collect()
     assert {(r["label_auc"], r["drift"], r["predict_mean"]) for r in one_sided} == {(None, None, None)}
+
+
+def test_network_sends_no_table_whole(spark, monkeypatch):
+    def refuse(df):
+        raise AssertionError("a table of all accounts must not be broadcast")
+
+    monkeypatch.setattr(F, "broadcast", refuse)
+    moves = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], TRANSFERS)
+    assert network_risk(moves, spark.createDataFrame([("a",)], "acct string")).count() == 3
