@@ -28,7 +28,8 @@ def window_widths(day_counts: DataFrame, tagged_keys: DataFrame, n_keys: int,
                   params: Params = DEFAULT) -> DataFrame:
     """Per key set: the chosen width (null is all history) and the legs it keeps.
 
-    Works on legs per (account, day), so hub accounts arrive already reduced.
+    ``day_counts`` holds acct, txn_day and n_legs, with any number of rows an account and day: single legs
+    will do, as only a few sums a key set leave the tasks that read them.
     """
     w, fb = params.window_days, params.fallback_days
     keys = tagged_keys.select("key_set", "acct", "event_day")

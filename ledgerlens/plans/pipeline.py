@@ -21,6 +21,7 @@ from ledgerlens.operators import features as FT
 from ledgerlens.operators import keys as K
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import windows as W
+from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import spread
 
 
@@ -48,7 +49,7 @@ class FeaturePipeline:
         if self.workdir is None:
             return df
         path = f"{self.workdir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", sinks.COMPRESSION).parquet(path)
         return df.sparkSession.read.parquet(path)
 
     # Ingest -------------------------------------------------------------
@@ -131,10 +132,6 @@ class FeaturePipeline:
                                                           self.ledger_last))
 
     # Windows ------------------------------------------------------------
-    @cached_property
-    def day_counts(self) -> DataFrame:
-        return K.account_day_counts(self.legs)
-
     def tagged(self, key_sets: tuple[str, ...]) -> DataFrame:
         parts = []
         if W.TRAIN in key_sets:
@@ -159,7 +156,7 @@ class FeaturePipeline:
         return self.predict_clean.count()
 
     def widths_table(self, key_sets: tuple[str, ...]) -> DataFrame:
-        return W.window_widths(self.day_counts, self.tagged(key_sets),
+        return W.window_widths(self.legs.select("acct", "txn_day", F.lit(1).alias("n_legs")), self.tagged(key_sets),
                                self.key_count(key_sets), self.params)
 
     def widths(self, key_sets: tuple[str, ...]) -> dict[str, int | None]:

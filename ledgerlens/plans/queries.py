@@ -382,7 +382,7 @@ def label_distribution(spark: SparkSession, base: str) -> DataFrame:
 # Scaling and the feature job ---------------------------------------------------
 def feature_caps(spark: SparkSession, base: str) -> DataFrame:
     p = _pipe(spark, base, True, False)
-    raw = p.raw_training_features()
+    raw = p.stage("raw_training", p.raw_training_features())
     caps = fit_caps(raw, capped_columns(p.state.channels), DEFAULT.cap_lo_q, DEFAULT.cap_hi_q)
     return spark.createDataFrame([(k, v[0], v[1]) for k, v in caps.items()],
                                  "feature string, lo double, hi double")

@@ -6,6 +6,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ids that look random take half the room that they need with Spark's default.
+COMPRESSION = "zstd"
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list | None = None) -> None:
     """Write ``df`` to ``path``, replacing what was there.
@@ -18,6 +21,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list |
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
+        writer = writer.option("compression", COMPRESSION) if fmt == "parquet" else writer
         writer.format(fmt).save(path)
 
 
