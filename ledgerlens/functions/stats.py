@@ -39,3 +39,8 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def nan_to_null(c: Column) -> Column:
     """Turn a floating NaN into null so that comparisons and sums skip it."""
     return F.when(~F.isnan(c), c)
+
+
+def short_key(c: Column) -> Column:
+    """A key of 16 bytes in place of a long text, for grouping and joining: equal texts have equal keys, others different ones."""
+    return F.unhex(F.md5(c))

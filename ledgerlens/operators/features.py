@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CURRENCY_BUCKETS, DEFAULT, Params
-from ledgerlens.functions.stats import column, safe_ratio
+from ledgerlens.functions.stats import column, safe_ratio, short_key
 
 KEY = ["key_set", "acct"]
 
@@ -110,16 +110,20 @@ def algebraic_block(wlegs: DataFrame, channels: list[str]) -> DataFrame:
 
 
 def distribution_block(wlegs: DataFrame, totals: DataFrame, eps: float) -> DataFrame:
-    """Per key: distinct counterparties, days and bins, and the two smoothed profiles."""
+    """Per key: distinct counterparties, days and bins, and the two smoothed profiles.
+
+    Short keys stand for the ids while legs are counted by value.
+    """
+    by_value = ["key_set", "_key"]
     dims = F.array(
-        F.struct(F.lit("ctp").alias("dim"), F.col("counterparty").alias("value")),
-        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").alias("value")),
-        F.struct(F.lit("day").alias("dim"), F.col("txn_day").cast("string").alias("value")),
+        F.struct(F.lit("ctp").alias("dim"), short_key(F.col("counterparty")).alias("value")),
+        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").cast("binary").alias("value")),
+        F.struct(F.lit("day").alias("dim"), F.col("txn_day").cast("string").cast("binary").alias("value")),
     )
-    pairs = (wlegs.select(*KEY, F.inline(dims)).where(F.col("value").isNotNull())
-             .groupBy(*KEY, "dim", "value").agg(F.count("*").alias("c")))
-    shared = pairs.groupBy(*KEY, "dim", "c").agg(F.count("*").alias("n"))
-    with_totals = shared.join(totals.select(*KEY, "n_ctp_legs", "n_bin_legs"), KEY)
+    pairs = (wlegs.select("key_set", short_key(F.col("acct")).alias("_key"), F.inline(dims)).where(F.col("value").isNotNull())
+             .groupBy(*by_value, "dim", "value").agg(F.count("*").alias("c")))
+    shared = pairs.groupBy(*by_value, "dim", "c").agg(F.count("*").alias("n"))
+    with_totals = shared.join(totals.select(*KEY, short_key(F.col("acct")).alias("_key"), "n_ctp_legs", "n_bin_legs"), by_value)
     dim = F.col("dim")
     total = F.when(dim == "ctp", F.col("n_ctp_legs")).otherwise(F.col("n_bin_legs"))
     p = F.col("c") / total

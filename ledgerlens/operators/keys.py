@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, Params
+from ledgerlens.functions.stats import short_key
 from ledgerlens.operators.ranking import row_number
 
 # Hard negatives wanted at or below this count are taken with a top-k plan, whose final merge
@@ -22,11 +23,6 @@ TOP_K_LIMIT = 10_000
 HARD_NEGATIVE_ORDER = ["tx_cnt", "uniq_ctp", "bin5_entropy", "amt_abs_std"]
 
 
-def account_day_counts(legs: DataFrame) -> DataFrame:
-    """Legs per (account, day); small next to the legs and reused by several steps."""
-    return legs.groupBy("acct", "txn_day").agg(F.count("*").alias("n_legs"))
-
-
 def last_activity_day(legs: DataFrame) -> DataFrame:
     """Latest leg day of every account, payer or payee side."""
     return legs.groupBy("acct").agg(F.max("txn_day").alias("last_txn_day"))
@@ -58,26 +54,27 @@ def activity_table(legs: DataFrame) -> DataFrame:
 
     Distinct counterparties and bin counts come from (account, dimension, value)
     counts shuffled on all three keys, so a hub account's counterparties spread
-    over many tasks before the per-account sums, which combine map-side.
+    over many tasks before the per-account sums, which combine map-side. Short keys
+    stand for the ids there, as these counts are nearly as many as the legs.
     """
     main = legs.groupBy("acct").agg(
         F.count("*").alias("tx_cnt"),
         F.coalesce(F.stddev_pop(F.abs("txn_amt")), F.lit(0.0)).alias("amt_abs_std"),
     )
     dims = F.array(
-        F.struct(F.lit("ctp").alias("dim"), F.col("counterparty").alias("value")),
-        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").alias("value")),
+        F.struct(F.lit("ctp").alias("dim"), short_key(F.col("counterparty")).alias("value")),
+        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").cast("binary").alias("value")),
     )
-    pairs = (legs.select("acct", F.inline(dims)).where(F.col("value").isNotNull())
-             .groupBy("acct", "dim", "value").agg(F.count("*").alias("c")))
+    pairs = (legs.select(short_key(F.col("acct")).alias("_key"), F.inline(dims)).where(F.col("value").isNotNull())
+             .groupBy("_key", "dim", "value").agg(F.count("*").alias("c")))
     is_bin = F.col("dim") == "bin"
-    prof = pairs.groupBy("acct").agg(
+    prof = pairs.groupBy("_key").agg(
         F.count_if(F.col("dim") == "ctp").alias("uniq_ctp"),
         F.sum(F.when(is_bin, F.col("c"))).alias("_n"),
         F.sum(F.when(is_bin, F.col("c") * F.log(F.col("c")))).alias("_s"),
     )
     ent = F.greatest(F.lit(0.0), F.log(F.col("_n")) - F.col("_s") / F.col("_n"))
-    return (main.join(prof, "acct", "left")
+    return (main.withColumn("_key", short_key(F.col("acct"))).join(prof, "_key", "left")
             .select("acct", "tx_cnt", F.coalesce("uniq_ctp", F.lit(0)).cast("long").alias("uniq_ctp"),
                     "amt_abs_std",
                     F.when(F.col("_n") > 0, ent).otherwise(F.lit(0.0)).alias("bin5_entropy")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import features as FT
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import windows as W
+from ledgerlens.operators.keys import activity_table
 from ledgerlens.plans import queries as Q
 
 
@@ -70,3 +71,11 @@ def test_features_by_width(spark, data_dir):
         assert (by_width[30][name] <= by_width[60][name]).all() and (by_width[60][name] <= by_width[90][name]).all()
     shared = [c for c in usual.columns if c in by_width[60].columns]
     assert ((usual[shared] - by_width[60][shared]).abs() < 1e-6).all().all()
+
+
+def test_values_are_counted_by_short_keys(spark):
+    keys = W.tag_keys(spark.createDataFrame([("hub", 90, 1)], "acct string, event_day int, label int"), "train")
+    legs = W.window_legs(_legs(spark), keys, {"train": 60}, 1)
+    for counted in (FT.distribution_block(legs, FT.algebraic_block(legs, ["01"]), 1e-12), activity_table(_legs(spark))):
+        plan = counted._jdf.queryExecution().optimizedPlan().toString()
+        assert "unhex(md5(cast(counterparty" in plan and "AS _key" in plan
