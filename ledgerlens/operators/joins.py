@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.stats import short_key
+
 # Rows of a key table that may be shipped to every executor (about 100 bytes each).
 MAX_BROADCAST_ROWS = 2_000_000
 # Tasks that share the rows of one key in a shuffle join.
@@ -32,3 +34,13 @@ def join_keys(rows: DataFrame, keys: DataFrame, on: str, n_keys: int,
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
     repeated = keys.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return dealt.join(repeated, [on, "_part"]).drop("_part")
+
+
+def short_ids(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``legs`` with short keys as acct and counterparty, and the table (acct, name) of what the keys of acct stand for.
+
+    Steps that shuffle all legs several times then move little more than moments and amounts.
+    """
+    key = short_key(F.col("acct"))
+    return (legs.withColumns({"acct": key, "counterparty": short_key(F.col("counterparty"))}),
+            legs.select(key.alias("acct"), F.col("acct").alias("name")).distinct())

@@ -52,18 +52,20 @@ def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
         *slice_keys,
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values],
         *[F.min(f"_t_{n}").over(earlier).alias(f"_o_{n}") for n in least],
-    )
+        F.count("*").over(earlier).alias("_o_slices"),
+    ).where("_o_slices > 0")
     within = Window.partitionBy(*slice_keys).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # Group keys may be null; match them null-safely so no row is lost.
-    right = F.broadcast(offsets) if not group_cols else offsets
-    cond = [sorted_df[k].eqNullSafe(right[k]) for k in slice_keys]
-    out = sorted_df.join(right, cond).drop(*[right[k] for k in slice_keys])
+    # Only the first group of a partition can have begun in an earlier one, so there is at most one
+    # offset a partition. Group keys may be null; match them null-safely.
+    right = F.broadcast(offsets.withColumnsRenamed({k: f"_o_{k}" for k in slice_keys}))
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in slice_keys]
+    out = sorted_df.join(right, cond, "left")
     for n in values:
         out = out.withColumn(
             f"{n}_before",
-            F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0)),
+            F.coalesce(f"_o_{n}", F.lit(0)) + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0)),
         )
     for n in least:
         out = out.withColumn(f"{n}_before", F.least(f"_o_{n}", F.min(f"_v_{n}").over(within)))

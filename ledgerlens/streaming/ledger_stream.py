@@ -33,6 +33,7 @@ from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.keys import bin_entropy_from_counts
 from ledgerlens.operators.ledger import all_legs
 from ledgerlens.session import materialize, run_folder
+from ledgerlens.sources.sinks import COMPRESSION
 from ledgerlens.sources.tables import ALERT_COLUMNS, TRANSACTION_COLUMNS, read_alerts, table_path
 
 STREAM_LEG_COLUMNS = [
@@ -155,7 +156,7 @@ def burst_writer(table: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table}/legs/batch_id={batch_id}")
+        batch.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{table}/legs/batch_id={batch_id}")
         legs = spark.read.parquet(f"{table}/legs").where(F.col("batch_id") <= batch_id)
         touched = materialize(legs.where(F.col("batch_id") == batch_id).select("acct").distinct())
         of_touched = legs.drop("batch_id").join(broadcast_if_small(touched, touched.count()), "acct", "left_semi")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.operators.bursts import transfer_bursts
+from ledgerlens.operators.joins import short_ids
 from ledgerlens.streaming import ledger_stream as ST
 
 LEGS = "acct string, counterparty string, txn_date date, min_of_day int, amt_in double, amt_out double"
@@ -74,3 +75,9 @@ def test_late_rows_join_bursts_across_restart(spark, data_dir, scratch):
     again = spark.read.parquet(f"{out}/bursts/legs").where("batch_id = 2").drop("batch_id").checkpoint()
     ST.burst_writer(f"{out}/bursts")(again, 2)
     same(ST.read_bursts(spark, f"{out}/bursts"), expected)
+
+
+def test_legs_are_sorted_by_short_keys(spark):
+    legs = spark.createDataFrame([("a" * 64, "b", 1)], "acct string, counterparty string, txn_day int")
+    short, names = short_ids(legs)
+    assert len(short.first()["acct"]) == 16 and names.first()["name"] == "a" * 64

@@ -76,3 +76,10 @@ def test_quantile_between_two_heavily_tied_values(spark):
     df = spark.createDataFrame([(float(i >= 50),) for i in range(100)], "x double")
     for limit in (10, 1000):
         assert exact_quantiles(df, ["x"], [0.5, 0.1], max_bracket_rows=limit)["x"] == (100, [0.5, 0.0])
+
+
+def test_rows_move_once_after_they_are_ranged(spark):
+    ranked = row_number(spark.range(100).selectExpr("id", "id % 7 AS g"), [F.col("id").asc()], "n", ["g"])
+    plan = ranked._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert {r["n"] for r in ranked.where("g = 3").collect()} == set(range(1, 15))
