@@ -11,6 +11,8 @@
 
 * ``start_screening`` appends every dealing with an alerted account to a table, exactly
   once like legs.
+* ``start_activity`` keeps every account's activity profile without a state store: each batch
+  writes what it adds, and ``read_activity`` adds the batches up.
 * ``start_bursts`` keeps every account's bursts of transfers. Late rows can lengthen or
   join old bursts, so each batch works out anew the accounts that it has rows of.
 
@@ -28,9 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions import text as T
+from ledgerlens.functions.stats import short_key
 from ledgerlens.operators.bursts import transfer_bursts
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.operators.keys import bin_entropy_from_counts
 from ledgerlens.operators.ledger import all_legs
 from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources.sinks import COMPRESSION
@@ -195,37 +197,55 @@ def alert_aggregate(alerts: DataFrame) -> DataFrame:
                                  F.count("*").alias("n_alerts")))
 
 
-def activity_aggregate(legs: DataFrame) -> DataFrame:
-    """State for the activity profile: per (acct, dimension, value) counts and moments.
+def activity_of_accounts(legs: DataFrame) -> DataFrame:
+    """Per account: legs, and number, mean and variance of its absolute amounts, from which those of several batches follow."""
+    amount = F.abs("txn_amt")
+    return legs.groupBy("acct").agg(F.count("*").alias("tx_cnt"), F.count(amount).alias("n_amt"),
+                                    F.avg(amount).alias("amt_mean"), F.var_pop(amount).alias("amt_var"))
 
-    Distinct counting is not available on streams, so counterparties and time
-    bins are kept as keys of their own; the 'all' dimension carries the
-    account's leg count and the spread of its absolute amounts.
+
+def activity_of_values(legs: DataFrame) -> DataFrame:
+    """Per account and counterparty, and per account and time bin: its legs. Short keys stand for the ids."""
+    values = F.array(short_key(F.col("counterparty")), F.col("min5_bin").cast("string").cast("binary"))
+    rows = legs.select(short_key(F.col("acct")).alias("acct_key"), F.posexplode(values).alias("dim", "value"))
+    return (rows.where(F.col("value").isNotNull())
+            .groupBy("acct_key", F.col("dim").cast("byte").alias("dim"), "value").agg(F.count("*").alias("n")))
+
+
+def activity_writer(table: str):
+    """Writes what a batch adds to the activity tables to partitions of its own, which a repeated batch overwrites."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for name, added in (("accounts", activity_of_accounts(batch)), ("values", activity_of_values(batch))):
+            added.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{table}/{name}/batch_id={batch_id}")
+    return write
+
+
+def start_activity(legs: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the activity tables at ``table`` up to date with arriving legs.
+
+    Batches only add to them, so nothing has to stay in a state store: ``read_activity`` adds the batches up.
     """
-    dims = F.array(
-        F.struct(F.lit("all").alias("dim"), F.lit("").alias("value")),
-        F.struct(F.lit("ctp").alias("dim"), F.col("counterparty").alias("value")),
-        F.struct(F.lit("bin").alias("dim"), F.col("min5_bin").cast("string").alias("value")),
-    )
-    rows = (legs.select("acct", F.abs("txn_amt").alias("abs_amt"), F.inline(dims))
-            .where(F.col("value").isNotNull()))
-    return rows.groupBy("acct", "dim", "value").agg(
-        F.count("*").alias("n"),
-        F.stddev_pop(F.when(F.col("dim") == "all", F.col("abs_amt"))).alias("abs_std"),
-    )
+    writer = legs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(activity_writer(table))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-def activity_from_state(state: DataFrame) -> DataFrame:
-    """The all-history activity profile from the streamed state table."""
-    base = state.where(F.col("dim") == "all").select(
-        "acct", F.col("n").alias("tx_cnt"),
-        F.coalesce("abs_std", F.lit(0.0)).alias("amt_abs_std"))
-    ctp = state.where(F.col("dim") == "ctp").groupBy("acct").agg(F.count("*").alias("uniq_ctp"))
-    bins = state.where(F.col("dim") == "bin").select("acct", F.col("n").alias("c"))
-    ent = bin_entropy_from_counts(bins, "acct", "c")
-    return (base.join(ctp, "acct", "left").join(ent, "acct", "left")
+def read_activity(spark: SparkSession, table: str) -> DataFrame:
+    """The all-history activity profile per account over all batches so far."""
+    account = Window.partitionBy("acct")
+    mean = F.try_divide(F.sum(F.col("n_amt") * F.col("amt_mean")).over(account), F.sum("n_amt").over(account))
+    spread = F.col("n_amt") * (F.col("amt_var") + F.pow(F.col("amt_mean") - F.col("_mean"), F.lit(2)))
+    base = (spark.read.parquet(f"{table}/accounts").withColumn("_mean", mean).groupBy("acct")
+            .agg(F.sum("tx_cnt").alias("tx_cnt"),
+                 F.coalesce(F.sqrt(F.try_divide(F.sum(spread), F.sum("n_amt"))), F.lit(0.0)).alias("amt_abs_std")))
+    counts = spark.read.parquet(f"{table}/values").groupBy("acct_key", "dim", "value").agg(F.sum("n").alias("c"))
+    of_bin = F.when(F.col("dim") == 1, F.col("c"))
+    profile = counts.groupBy("acct_key").agg(F.count_if(F.col("dim") == 0).alias("uniq_ctp"), F.sum(of_bin).alias("_n"),
+                                             F.sum(of_bin * F.log(of_bin)).alias("_s"))
+    entropy = F.greatest(F.lit(0.0), F.log("_n") - F.col("_s") / F.col("_n"))
+    return (base.withColumn("acct_key", short_key(F.col("acct"))).join(profile, "acct_key", "left")
             .select("acct", "tx_cnt", F.coalesce("uniq_ctp", F.lit(0)).cast("long").alias("uniq_ctp"),
-                    "amt_abs_std", F.coalesce("bin5_entropy", F.lit(0.0)).alias("bin5_entropy")))
+                    "amt_abs_std", F.when(F.col("_n") > 0, entropy).otherwise(F.lit(0.0)).alias("bin5_entropy")))
 
 
 # Runs over a table folder -------------------------------------------------------
@@ -274,10 +294,8 @@ def run_alert_upsert(spark: SparkSession, source: str, out: str,
 def run_activity_table(spark: SparkSession, source: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     legs = stream_legs(read_stream(spark, source, TRANSACTION_COLUMNS, max_files_per_trigger))
-    _run(start_keyed_aggregate(activity_aggregate(legs), f"{out}/activity_state",
-                               f"{out}/_checkpoint_activity"))
-    state = read_keyed_table(spark, f"{out}/activity_state", ["acct", "dim", "value"])
-    return activity_from_state(state)
+    _run(start_activity(legs, f"{out}/activity", f"{out}/_checkpoint_activity"))
+    return read_activity(spark, f"{out}/activity")
 
 
 def streaming_ledger_legs_query(spark: SparkSession, base: str) -> DataFrame:

@@ -76,6 +76,22 @@ def test_activity_table_from_stream_equals_batch(spark, data_dir, scratch):
     pd.testing.assert_series_equal(got.bin5_entropy, exp.bin5_entropy, rtol=1e-9, atol=1e-12)
 
 
+def test_activity_batches_keep_no_state_and_add_up(spark, scratch):
+    """Made-up legs: what a batch writes depends on its own rows, and a repeated batch counts once."""
+    legs = lambda *rows: spark.createDataFrame(list(rows), "acct string, counterparty string, txn_amt double, min5_bin int")
+    write = ST.activity_writer(f"{scratch}/activity")
+    write(legs(("a", "b", -0.1, 3), ("a", "b", 0.1, 3), ("c", None, None, None)), 0)
+    later = legs(("a", "d", 0.1, 4), ("a", "b", 0.1, 3), ("e", "a", 1e9, 5))
+    write(later, 1)
+    write(later, 1)
+    assert spark.read.parquet(f"{scratch}/activity/accounts/batch_id=1").count() == 2
+    write(legs(("e", "a", 1e9 + 2, 5)), 2)
+    got = {r["acct"]: r for r in ST.read_activity(spark, f"{scratch}/activity").collect()}
+    assert {k: (r["tx_cnt"], r["uniq_ctp"]) for k, r in got.items()} == {"a": (4, 2), "c": (1, 0), "e": (2, 1)}
+    assert got["a"]["amt_abs_std"] < 1e-12 and got["c"]["amt_abs_std"] == 0 and abs(got["e"]["amt_abs_std"] - 1) < 1e-9
+    assert abs(got["a"]["bin5_entropy"] - 0.5623351446188083) < 1e-12 and got["c"]["bin5_entropy"] == got["e"]["bin5_entropy"] == 0
+
+
 def test_screening_reports_each_dealing_once(spark, scratch):
     """Made-up accounts: a dealing counts from the first alert date on, also when its row arrives late or after a stop."""
     columns = list(ST.TRANSACTION_COLUMNS)
