@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CHANNEL_UNKNOWN, DEFAULT, Params
 from ledgerlens.functions import text as T
 from ledgerlens.functions.stats import clip
+from ledgerlens.operators.joins import MAX_BROADCAST_ROWS
 from ledgerlens.operators.quantiles import exact_quantiles
 
 LEG_COLUMNS = [
@@ -189,19 +190,25 @@ def clean_alerts(alerts: DataFrame, state: LedgerState) -> DataFrame:
         F.col("acct").isNotNull() & F.col("event_day").isNotNull())
 
 
-def ledger_accounts(clean: DataFrame) -> DataFrame:
-    """Distinct cleaned ids on either side of any ledger row, whatever its date."""
-    return (clean.select(F.explode(F.array("from_acct", "to_acct")).alias("acct"))
-            .where(F.col("acct").isNotNull()).distinct())
+def ledger_accounts(clean: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct cleaned ids on either side of any ledger row, whatever its date; only those in ``among``, a small table, if given."""
+    ids = clean.select(F.explode(F.array("from_acct", "to_acct")).alias("acct")).where(F.col("acct").isNotNull())
+    if among is not None:
+        ids = ids.join(F.broadcast(among.select("acct")), "acct", "left_semi")
+    return ids.distinct()
 
 
 def clean_predict_list(pred: DataFrame, clean: DataFrame | None = None) -> DataFrame:
-    """Distinct cleaned ids to score with their input multiplicity and ledger presence."""
+    """Distinct cleaned ids to score with their input multiplicity and ledger presence.
+
+    A list of bounded size is sent to the tasks that read the ledger, so that ids which aren't on it are never shuffled.
+    """
     ids = (pred.select(T.clean_id(F.col("acct")).alias("acct"))
            .where(F.col("acct").isNotNull())
            .groupBy("acct").agg(F.count("*").alias("n_rows")))
     if clean is None:
         return ids
-    known = ledger_accounts(clean).withColumn("in_ledger", F.lit(1))
+    n_ids = ids.count()
+    known = ledger_accounts(clean, ids if n_ids <= MAX_BROADCAST_ROWS else None).withColumn("in_ledger", F.lit(1))
     return (ids.join(known, "acct", "left")
             .select("acct", "n_rows", F.coalesce("in_ledger", F.lit(0)).alias("in_ledger")))

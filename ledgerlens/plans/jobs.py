@@ -19,6 +19,7 @@ from ledgerlens.operators import ledger as L
 from ledgerlens.operators import model as M
 from ledgerlens.operators import scoring as SC
 from ledgerlens.operators.features import as_doubles
+from ledgerlens.operators.joins import join_keys
 from ledgerlens.operators.scaling import Manifest, apply_scaler, fit_scaler
 from ledgerlens.operators.windows import PREDICT, TRAIN
 from ledgerlens.plans.pipeline import FeaturePipeline
@@ -36,14 +37,16 @@ def _p(out_dir: str, name: str) -> str:
 # Ingest ------------------------------------------------------------------
 def normalize_ledger(spark: SparkSession, tx_path: str, alert_path: str | None,
                      predict_path: str | None, out_dir: str, fmt: str = "parquet",
-                     params: Params = DEFAULT) -> dict:
-    """Clean the three inputs, write legs, alerts, predict list and the ledger state."""
+                     params: Params = DEFAULT, listed_only: bool = False) -> dict:
+    """Clean the three inputs, write legs, alerts, predict list and the ledger state.
+
+    With ``listed_only`` the legs table holds the legs of accounts on the predict list alone.
+    """
     tx = S.read_transactions(spark, tx_path, fmt)
     state = L.fit_ledger(tx, params)
     clean = L.clean_transactions(S.spread(tx), state)
-    sinks.write_table(L.ledger_legs(clean), _p(out_dir, "legs"))
     sinks.write_json_document(spark, state.to_dict(), _p(out_dir, "ledger_state"))
-    out = {"state": state, "legs": spark.read.parquet(_p(out_dir, "legs"))}
+    out = {"state": state}
     if alert_path is not None:
         alerts = L.clean_alerts(S.read_alerts(spark, alert_path, fmt), state)
         sinks.write_table(alerts, _p(out_dir, "alerts"))
@@ -52,11 +55,19 @@ def normalize_ledger(spark: SparkSession, tx_path: str, alert_path: str | None,
         pred = L.clean_predict_list(S.read_predict_list(spark, predict_path, fmt), clean)
         sinks.write_table(pred, _p(out_dir, "predict"))
         out["predict"] = spark.read.parquet(_p(out_dir, "predict"))
+    legs = L.ledger_legs(clean)
+    if listed_only:
+        listed = out["predict"].select("acct")
+        legs = join_keys(legs, listed, "acct", listed.count()).select(*L.LEG_COLUMNS)
+    sinks.write_table(legs, _p(out_dir, "legs"))
+    out["legs"] = spark.read.parquet(_p(out_dir, "legs"))
     return out
 
 
 def _pipeline_from_ingest(spark, tx_path, alert_path, predict_path, out_dir, fmt, params):
-    ing = normalize_ledger(spark, tx_path, alert_path, predict_path, _p(out_dir, "ingest"), fmt, params)
+    # Without alerts no training keys are chosen, so only the accounts to score need their legs.
+    listed_only = alert_path is None
+    ing = normalize_ledger(spark, tx_path, alert_path, predict_path, _p(out_dir, "ingest"), fmt, params, listed_only)
     tx = S.read_transactions(spark, tx_path, fmt)
     alerts = S.read_alerts(spark, alert_path, fmt) if alert_path else None
     pred = S.read_predict_list(spark, predict_path, fmt) if predict_path else None
@@ -66,6 +77,9 @@ def _pipeline_from_ingest(spark, tx_path, alert_path, predict_path, out_dir, fmt
         p.__dict__["alerts_clean"] = ing["alerts"]
     if "predict" in ing:
         p.__dict__["predict_clean"] = ing["predict"]
+    if listed_only:
+        # Accounts that the ledger doesn't know are anchored after its last day, whoever had a leg then.
+        p.__dict__["ledger_last"] = L.ledger_legs(p.dated).agg(F.max("txn_day")).first()[0]
     return p
 
 

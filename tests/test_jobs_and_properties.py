@@ -119,3 +119,20 @@ def test_end_to_end_flags_exactly_k(spark, data_dir, scratch):
     scores = done["model"]["scores"].toPandas()
     assert scores.final_score.between(0, 1).all()
     assert (scores.final_score - (0.65 * scores.meta_cal + 0.35 * scores.rank_score)).abs().max() < 1e-9
+
+
+def test_inference_stores_only_legs_of_accounts_to_score(spark, scratch):
+    # A made-up ledger whose last transfer is between accounts that aren't to be scored.
+    schema = ", ".join(f"{c} {t}" for c, t in S.TRANSACTION_COLUMNS.items())
+    rows = [(payer, payee, None, day, "10:00", amount, "N", "01", "01", "TWD", "01") for payer, payee, day, amount in [
+        ("a", "b", "2024-01-01", 5.0), (" b", "a", "2024-01-03", 7.0), ("a", "a", "2024-01-04", 1.0), ("c", "d", "2024-01-09", 2.0)]]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/tx")
+    spark.createDataFrame([("a ",), ("a",), ("unknown",)], "acct string").write.parquet(f"{scratch}/predict")
+    got = jobs.inference_features(spark, f"{scratch}/tx", f"{scratch}/predict", f"{scratch}/out")
+    legs = spark.read.parquet(f"{scratch}/out/ingest/legs").select("acct", "counterparty", "txn_day").collect()
+    assert sorted(map(tuple, legs)) == [("a", "a", 3), ("a", "a", 3), ("a", "b", 0), ("a", "b", 2)]
+    anchors = spark.read.parquet(f"{scratch}/out/stages/anchors").select("acct", "event_day").collect()
+    assert sorted(map(tuple, anchors)) == [("a", 4), ("unknown", 9)]
+    listed = spark.read.parquet(f"{scratch}/out/ingest/predict").select("acct", "n_rows", "in_ledger").collect()
+    assert sorted(map(tuple, listed)) == [("a", 2, 1), ("unknown", 1, 0)]
+    assert {r["acct"]: r["tx_cnt"] for r in got.collect()} == {"a": 4.0, "unknown": 0.0}
